@@ -56,9 +56,9 @@ READING_FIELDS = parse_ddl(READING_DDL)
 
 def _cell_ok(cell: Column, kind: str) -> Column:
     if kind in ("INT", "INTEGER", "BIGINT", "LONG"):
-        return cell.rlike(_INTEGER) & F.try_cast(cell, kind).isNotNull()
+        return cell.rlike(_INTEGER) & cell.try_cast(kind).isNotNull()
     if kind in ("DOUBLE", "FLOAT") or kind.startswith("DECIMAL"):
-        return cell.rlike(_DECIMAL) & F.try_cast(cell, kind).isNotNull()
+        return cell.rlike(_DECIMAL) & cell.try_cast(kind).isNotNull()
     return F.lit(True)
 
 
@@ -85,7 +85,7 @@ def decode_reading(text, ddl: str = READING_DDL, trim: str = " ") -> Column:
     values = []
     for cell, (name, kind) in zip(cells, fields):
         # An ok row has every cell; a NULL text cell there was written empty.
-        value = F.coalesce(cell, F.lit("")) if kind == "STRING" else F.try_cast(cell, kind)
+        value = F.coalesce(cell, F.lit("")) if kind == "STRING" else cell.try_cast(kind)
         values.append(F.when(ok, value).alias(name))
     bad = F.when(~missing & ~ok, text).alias("bad_payload")
     return F.struct(status.alias("status"), *values, bad)
