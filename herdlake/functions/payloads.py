@@ -91,10 +91,28 @@ def decode_reading(text, ddl: str = READING_DDL, trim: str = " ") -> Column:
     return F.struct(status.alias("status"), *values, bad)
 
 
+# A whole JSON scalar: number, string or literal (JSON white space around it allowed).
+_JSON_SCALAR = ('^\\s*(-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?|"([^"\\\\]|\\\\.)*"'
+                '|true|false|null)\\s*$')
+
+
+def strict_json(text) -> Column:
+    """The payload parsed as one JSON value, NULL unless the whole text is that value.
+
+    ``try_parse_json`` stops after the first complete value, so ``98,"x"``
+    would read as the number 98; the text must also be a whole scalar or
+    run from an opening bracket to the matching closing one.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    whole = (text.rlike(_JSON_SCALAR) | text.rlike("^\\s*\\{[\\s\\S]*\\}\\s*$")
+             | text.rlike("^\\s*\\[[\\s\\S]*\\]\\s*$"))
+    return F.when(whole, F.try_parse_json(text))
+
+
 def payload_format(text, trim: str = " ") -> Column:
     """Classify a payload: empty, json_alarm, json_other, json_broken, behavior_ok or behavior_malformed."""
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_parse_json(text)
+    parsed = strict_json(text)
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     has_alarm = F.variant_get(parsed, "$.additionalData", "variant").isNotNull()
     behavior_ok = decode_reading(text, trim=trim)["status"] == F.lit("ok")

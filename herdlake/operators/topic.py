@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdlake.functions.payloads import decode_reading, payload_format
+from herdlake.functions.payloads import decode_reading, payload_format, strict_json
 from herdlake.functions.text import utf8_text
 from herdlake.functions.times import compact_day, utc_date
 
@@ -77,7 +77,7 @@ def validate_alarms(log: DataFrame) -> DataFrame:
     """Alarm messages checked as JSON; the container id and event extracted from valid ones."""
     msgs = log.where(F.col("topic") == F.lit(ALARM_TOPIC)).dropDuplicates(["partition", "offset"])
     text = utf8_text("value")
-    parsed = F.try_parse_json(text)
+    parsed = strict_json(text)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     data = F.variant_get(parsed, "$.additionalData", "variant")
     data_is_object = F.coalesce(F.schema_of_variant(data).startswith("OBJECT"), F.lit(False))
