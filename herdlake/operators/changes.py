@@ -171,6 +171,17 @@ def delete_first(docs: DataFrame, predicate: Column) -> DataFrame:
     return docs.join(F.broadcast(first.where(F.col("_id").isNotNull())), "_id", "left_anti")
 
 
+def delete_first_report(before: DataFrame, after: DataFrame) -> str:
+    """'1 document deleted' or 'document not found', from the sizes before and after."""
+    return "1 document deleted" if before.count() > after.count() else "document not found"
+
+
+def push_report(outcome: DataFrame) -> dict:
+    """How many documents a push modified and how many containers matched none."""
+    row = outcome.agg(F.count_if("matched").alias("modified"), F.count_if(~F.col("matched")).alias("unmatched")).first()
+    return {"modified": row["modified"], "unmatched": row["unmatched"]}
+
+
 def delete_where(docs: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
     """(kept, deleted ids): only rows where the predicate is true are deleted; NULL keeps the row."""
     hit = F.coalesce(predicate, F.lit(False))

@@ -16,6 +16,7 @@ from herdlake.operators import behavior as B
 from herdlake.operators import learning, sketches
 from herdlake.operators.records import with_ordinal
 from herdlake.sources.tables import read_table
+from herdlake.sources.topic import as_messages, publish
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
@@ -188,9 +189,17 @@ def behavior_encode_delimited(spark: SparkSession, root: str) -> DataFrame:
     return B.encode_delimited(_readings(spark, root))
 
 
-def herd_file_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Each file's rows numbered in line order and encoded as behavior-topic messages."""
-    return B.file_publish_lines(_readings(spark, root))
+def herd_file_publish(spark: SparkSession, root: str, target: str | None = None, fmt: str = "parquet",
+                      options: dict | None = None, topic: str = "herd.behavior") -> DataFrame:
+    """Each file's rows numbered in line order and encoded as behavior-topic messages.
+
+    With ``target`` (or ``fmt="kafka"``) every value is published in bulk as
+    one message without a key.
+    """
+    lines = B.file_publish_lines(_readings(spark, root))
+    if target is not None or fmt == "kafka":
+        publish(as_messages(lines, "value", topic), target, fmt, options)
+    return lines
 
 
 def animal_tag_normalize(spark: SparkSession, root: str) -> DataFrame:
