@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from herdlake.llm.hash_filter import build_filter, passes
 from herdlake.llm.textarrays import LOWER, Block, blocks, span_hashes, split_words, window_hashes, word_hashes
 from herdlake.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 10
 K_GRAM = 5
-#: Bits of the benchmark's fingerprint filter, a table of 8 MB whatever the benchmark's size.
-FILTER_BITS = 26
 
 #: Letters, digits and every byte of a non-ASCII character.
 WORD_BYTE = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -79,8 +78,7 @@ def document_windows(docs: DataFrame, lengths: list[int], known: np.ndarray | No
                     elif known is None:
                         keep = np.ones(len(first), bool)
                     else:
-                        bit = prints & np.uint64((1 << FILTER_BITS) - 1)
-                        keep = filter_.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+                        keep = passes(filter_.value, prints)
                     first, prints = first[keep], prints[keep]
                     found.append((rows[first], first - before[rows[first]], np.full(len(first), length), prints, span_hashes(hashes, first, first + length)))
                 row, *values = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -97,16 +95,6 @@ def _exploded(texts: DataFrame, *keep: str) -> DataFrame:
     return texts.select(*keep, F.inline(F.arrays_zip("start", "length", "fingerprint", "whole")))
 
 
-def fingerprint_filter(windows: DataFrame) -> np.ndarray:
-    """A bitmap of the fingerprints' low bits, built by Spark in pages; its size does not depend on the data."""
-    bit = F.col("fingerprint").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
-    pages = windows.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for page, bits in pages.toLocalIterator():
-        out[(page - 1) * len(bits) : page * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Per document: ``id``, ``n_words``, ``n_hit`` (words inside a benchmark window) and ``items``.
@@ -119,7 +107,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     sought = _exploded(document_windows(benchmark, [], None, item_col, item_text_col), "id")
     sought = sought.select(F.col("id").cast("string").alias("item"), "length", "fingerprint", "whole").distinct().checkpoint()
     lengths = sorted(r.length for r in sought.select("length").distinct().collect())
-    texts = document_windows(docs, lengths or [WINDOW_WORDS], fingerprint_filter(sought), id_col, text_col)
+    texts = document_windows(docs, lengths or [WINDOW_WORDS], build_filter(sought, "fingerprint"), id_col, text_col)
     texts = texts.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     hits = _exploded(texts.where(F.size("start") > 0), "row").join(sought, ["fingerprint", "whole", "length"])
     hits = hits.groupBy("row").agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.array_sort(F.collect_set("item")).alias("items"))

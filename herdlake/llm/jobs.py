@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlake.llm import decontamination, language_id, packing, quality_classifier, quality_rules, simhash_dedup
+from herdlake.llm import (
+    decontamination, language_id, licence_scan, packing, pii, quality_classifier, quality_rules, simhash_dedup, substring_dedup, url_filter,
+)
 from herdlake.sources.tables import read_table
 
 #: Quality score from which a document counts as good.
@@ -65,3 +67,40 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     field = quality_classifier.fit_line_field(docs, read_table(spark, root, "labels").where(_fold(5) != 0))
     texts = docs.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "text")
     return quality_classifier.score_quality(texts, field).withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the passages of 35 words or more that occur anywhere else."""
+    found = substring_dedup.remove_repeats(read_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", "kept_sha256")
+
+
+#: Which parts of the web to take or leave, whatever a host's reputation.
+PAGE_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which crawled pages to use, by rules for hosts and paths and by what they say about each host."""
+    rules = spark.createDataFrame(PAGE_RULES, "verdict string, host string, path string")
+    return url_filter.judge_pages(read_table(spark, root, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.learn_context(docs))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.array_sort(F.concat("base", "learned"))).alias("spans"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are a licence text, and which name their licence in a line."""
+    found = licence_scan.scan_licences(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "digest", "licence", F.array_join("notices", ",").alias("notices"))

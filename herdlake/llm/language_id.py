@@ -95,7 +95,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     A null text, one without a letter, and any text if no language was learned is ``und`` with score 0.
     """
-    kept = docs.select(F.make_valid_utf8(text_col).alias("_text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"), *(c for c in docs.columns if c != text_col))
+    kept = docs.select(F.make_valid_utf8(text_col).alias("_text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"), *(c for c in docs.columns if c not in (text_col, "lang_pred", "score")))
     names = [*kept.columns[2:], "lang_pred", "score"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

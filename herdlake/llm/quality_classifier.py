@@ -58,7 +58,7 @@ def score_quality(docs: DataFrame, field: line_field.LineField | None, text_col:
     Each line counts by its length times the probability that it is good.  An empty or null text is
     one empty line.  Without a field every score is 0.5.
     """
-    kept = docs.select(F.col(text_col).cast("string").alias("_text"), *(c for c in docs.columns if c != text_col))
+    kept = docs.select(F.col(text_col).cast("string").alias("_text"), *(c for c in docs.columns if c not in (text_col, "score")))
     names = [*kept.columns[1:], "score"]
     shared = docs.sparkSession.sparkContext.broadcast(field)
 

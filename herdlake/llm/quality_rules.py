@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.llm import boosted_trees
@@ -24,8 +24,11 @@ FALLING = ("symbol_share", "dup_line_share", "repeat_share", "stutter_share")
 
 
 def document_counts(docs: DataFrame, trees: boosted_trees.Trees | None = None, text_col: str = "text") -> DataFrame:
-    """All columns but the text, with the text's ``COUNTS`` and the trees' ``quality`` (1 without trees)."""
-    kept = docs.select(F.col(text_col).cast("string").alias("_text"), *(c for c in docs.columns if c != text_col))
+    """All columns but the text, with the text's ``COUNTS`` and the trees' ``quality`` (1 without trees).
+
+    New columns take the place of old ones with the same name.
+    """
+    kept = docs.select(F.col(text_col).cast("string").alias("_text"), *(c for c in docs.columns if c not in (text_col, *COUNTS, "quality")))
     names = [*kept.columns[1:], *COUNTS, "quality"]
     model = docs.sparkSession.sparkContext.broadcast(trees)
 
@@ -60,5 +63,14 @@ def judge_quality(docs: DataFrame, trees: boosted_trees.Trees | None, id_col: st
     runs; a null text has no words and fails.  Others are kept if the trees find them good.
     """
     counts = document_counts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), trees)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return counts.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality") >= KEEP_FROM))
+    return counts.withColumns({"base_failed": base_failed(), "kept": keeps()})
+
+
+def base_failed() -> Column:
+    """Whether a text's counts break the fixed limits."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
+def keeps() -> Column:
+    """Whether to keep a text, from its counts and its ``quality``."""
+    return ~base_failed() & (F.col("quality") >= KEEP_FROM)
