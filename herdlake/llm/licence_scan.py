@@ -24,7 +24,7 @@ def canonical_lines(text: Column) -> Column:
     for other, usual in SPELLINGS:
         text = F.regexp_replace(text, other, usual)
     text = F.regexp_replace(text, r"(?<=\p{L})-(?=\p{L})", "")
-    return F.transform(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]++", " "), "\n"), F.trim)
+    return F.transform(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]++", " "), "\n"), lambda line: F.trim(line))
 
 
 def whole(lines: Column) -> Column:
