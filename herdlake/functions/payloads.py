@@ -8,6 +8,8 @@ with status ``malformed`` and its text, never dropped and never an error.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ MEASURES = (
     "lie", "stand", "walk", "ruminate", "grazing", "nothing", "inactive", "active", "highActive",
 )
 
-_INTEGER = "^[+-]?[0-9]+$"
-_DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+_INTEGER = "^[+-]?[0-9]+\\z"
+_DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
 _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -39,7 +41,7 @@ def parse_ddl(ddl: str) -> list[tuple[str, str]]:
     columns that cannot be referenced, so it is refused up front.
     """
     fields = []
-    for part in ddl.split(","):
+    for part in re.split(r",(?![^(]*\))", ddl):
         name, _, kind = part.strip().partition(" ")
         if not name or not kind.strip():
             raise ValueError(f"bad field in schema: {part!r}")
@@ -55,11 +57,12 @@ READING_FIELDS = parse_ddl(READING_DDL)
 
 
 def _cell_ok(cell: Column, kind: str) -> Column:
+    """Whether a cell reads as its type; numbers must be written plainly."""
     if kind in ("INT", "INTEGER", "BIGINT", "LONG"):
         return cell.rlike(_INTEGER) & cell.try_cast(kind).isNotNull()
     if kind in ("DOUBLE", "FLOAT") or kind.startswith("DECIMAL"):
         return cell.rlike(_DECIMAL) & cell.try_cast(kind).isNotNull()
-    return F.lit(True)
+    return cell.try_cast(kind).isNotNull()
 
 
 def decode_reading(text, ddl: str = READING_DDL, trim: str = " ") -> Column:
@@ -91,28 +94,27 @@ def decode_reading(text, ddl: str = READING_DDL, trim: str = " ") -> Column:
     return F.struct(status.alias("status"), *values, bad)
 
 
-# A whole JSON scalar: number, string or literal (JSON white space around it allowed).
-_JSON_SCALAR = ('^\\s*(-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?|"([^"\\\\]|\\\\.)*"'
-                '|true|false|null)\\s*$')
-
-
 def strict_json(text) -> Column:
     """The payload parsed as one JSON value, NULL unless the whole text is that value.
 
-    ``try_parse_json`` stops after the first complete value, so ``98,"x"``
-    would read as the number 98; the text must also be a whole scalar or
-    run from an opening bracket to the matching closing one.
+    ``try_parse_json`` stops after the first complete value, so ``{} junk``
+    would read as an object.  The text is therefore parsed as the first of two
+    elements of an array, the second being a hash of the text itself.
     """
     text = F.col(text) if isinstance(text, str) else text
-    whole = (text.rlike(_JSON_SCALAR) | text.rlike("^\\s*\\{[\\s\\S]*\\}\\s*$")
-             | text.rlike("^\\s*\\[[\\s\\S]*\\]\\s*$"))
-    return F.when(whole, F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    closed = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    return F.when(closed & F.variant_get(pair, "$[2]", "variant").isNull(), F.variant_get(pair, "$[0]", "variant"))
 
 
-def payload_format(text, trim: str = " ") -> Column:
-    """Classify a payload: empty, json_alarm, json_other, json_broken, behavior_ok or behavior_malformed."""
+def payload_format(text, parsed: Column | None = None, trim: str = " ") -> Column:
+    """Classify a payload: empty, json_alarm, json_other, json_broken, behavior_ok or behavior_malformed.
+
+    ``parsed`` is the payload's ``strict_json``, if a column holds it already.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = strict_json(text)
+    parsed = strict_json(text) if parsed is None else parsed
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     has_alarm = F.variant_get(parsed, "$.additionalData", "variant").isNotNull()
     behavior_ok = decode_reading(text, trim=trim)["status"] == F.lit("ok")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # White space that collar exports pad tags with: space, tab, no-break space.
 _TAG_SPACE = "[ \\t\\u00A0]"
 # A collar tag: two letters, twelve digits, one space, a visual number of 1-4 digits.
-_TAG_FORMAT = "^[A-Z]{2}[0-9]{12} [0-9]{1,4}$"
+_TAG_FORMAT = "^[A-Z]{2}[0-9]{12} [0-9]{1,4}\\z"
 # Canonical severity spellings, in rank order.
 SEVERITIES = ("Critical", "Major", "Minor", "Warning", "Info")
 
@@ -49,16 +49,9 @@ def utf8_text(c) -> Column:
 
 
 def decimal_text(c) -> Column:
-    """A double in plain decimal notation, whole values with one digit after the point.
-
-    ``cast(double as string)`` already writes ``540.0``; it switches to
-    scientific notation at 1e7, where a decimal cast keeps plain digits.
-    """
-    c = _col(c)
-    plain = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,9)").cast("string"), "0+$", ""), "\\.$", ".0"
-    )
-    return F.when(F.abs(c) < F.lit(1e7), c.cast("string")).otherwise(plain)
+    """A double in plain decimal notation with up to nine decimals, whole values with one (``540.0``)."""
+    digits = _col(c).cast("decimal(38,9)").cast("string")
+    return F.regexp_replace(F.regexp_replace(digits, "0+\\z", ""), "\\.\\z", ".0")
 
 
 def csv_cell(c) -> Column:

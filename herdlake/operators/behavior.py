@@ -138,7 +138,7 @@ def latest_per_animal(df: DataFrame) -> DataFrame:
 
 
 def minutes_check(df: DataFrame) -> DataFrame:
-    """Mark each distinct row valid or give the first rule it breaks."""
+    """Every distinct row with the minutes ``observed``, whether it is ``valid`` and the first rule it breaks."""
     rows = distinct_readings(df)
     m = {name: F.col(name) for name in MEASURES}
     observed = m["lie"] + m["stand"] + m["walk"]
@@ -154,15 +154,13 @@ def minutes_check(df: DataFrame) -> DataFrame:
               .when(observed > 1440, F.lit("over_1440"))
               .when(mismatch, F.lit("mismatch"))
               .when(compact_day("day").isNull(), F.lit("bad_day")))
-    return rows.select(*ROW_KEY, observed.alias("observed"),
-                       reason.isNull().alias("valid"), reason.alias("reason"))
+    return rows.select("*", observed.alias("observed"), reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def split_checked(df: DataFrame, checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows to the clean table and rejected rows, with reason, to quarantine."""
-    joined = distinct_readings(df).join(checked.select(*ROW_KEY, "valid", "reason"), ROW_KEY)
-    joined.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(clean_path)
-    joined.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(quarantine_path)
+def split_checked(checked: DataFrame, target: str) -> None:
+    """Write valid rows to ``<target>/clean`` and rejected ones, with their reason, to ``<target>/quarantine``."""
+    checked.where("valid").drop("observed", "valid", "reason").write.mode("overwrite").parquet(f"{target}/clean")
+    checked.where("NOT valid").drop("observed", "valid").write.mode("overwrite").parquet(f"{target}/quarantine")
 
 
 def encode_line(cells: list) -> F.Column:

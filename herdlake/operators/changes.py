@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from herdlake.operators.documents import element_of_event
 
+#: Shares into which the events of one container are dealt before its history is cut.
+PUSH_SHARES = 64
 DOC_COLUMNS = ("_id", "metadata", "events", "posted", "captured_at")
 
 
@@ -122,19 +124,26 @@ def _sort_columns(fields: list[tuple[str, bool]]) -> list[Column]:
 
 
 def push_capped(docs: DataFrame, events: DataFrame, sort: list[tuple[str, bool]], cap: int) -> DataFrame:
-    """Push events into their documents' histories, sort each touched history and keep the first ``cap``.
+    """Push events into their documents' histories, sort each touched history and cut it to ``cap``.
 
-    Only the best ``cap`` new elements per document can survive, so changes
-    are cut to that many per key first (a group limit Spark applies before
-    the shuffle).  Untouched documents keep their array as stored.
+    A positive cap keeps the first elements, a negative one the last, and zero
+    empties the history.  Only that many new elements per document can
+    survive, so changes are cut to as many in each of ``PUSH_SHARES`` shares of
+    a key, then in the whole key: no task sorts all events of a busy container.
+    Untouched documents keep their array as stored.
     """
-    rows = _changes(events)
-    rank = F.row_number().over(Window.partitionBy("_key").orderBy(*_sort_columns(sort)))
-    best = rows.withColumn("_r", rank).where(F.col("_r") <= cap)
+    rows, size = _changes(events), abs(cap)
+    order = _sort_columns(sort if cap >= 0 else [(name, not ascending) for name, ascending in sort])
+    share = F.pmod(F.xxhash64("seq"), F.lit(PUSH_SHARES))
+    best = rows
+    for group in ([F.col("_key"), share], [F.col("_key")]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        best = best.withColumn("_r", rank).where(F.col("_r") <= max(size, 1)).drop("_r")
     per_doc = best.groupBy(F.col("_key").alias("_id")).agg(F.collect_list("element").alias("_new"))
     merged = docs.join(per_doc, "_id", "left")
     combined = F.array_sort(_append(F.col("events"), F.col("_new")), compare_elements(sort))
-    capped = F.slice(combined, 1, cap) if cap > 0 else F.array()
+    first = F.lit(1) if cap > 0 else F.greatest(F.size(combined) - size + 1, F.lit(1))
+    capped = F.slice(combined, first, F.lit(size)) if cap else F.slice(combined, 1, 0)
     events_col = F.when(F.col("_new").isNull(), F.col("events")).otherwise(capped)
     return merged.select("_id", events_col.alias("events"))
 

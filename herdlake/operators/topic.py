@@ -61,7 +61,8 @@ def offset_audit(log: DataFrame, late_after_s: int = 3600, bucket_size: int = 10
 
 
 def with_format(log: DataFrame) -> DataFrame:
-    return log.withColumn("format", payload_format(utf8_text("value")))
+    read = log.withColumn("_text", utf8_text("value")).withColumn("_json", strict_json("_text"))
+    return read.withColumn("format", payload_format("_text", F.col("_json"))).drop("_text", "_json")
 
 
 def format_counts(log: DataFrame) -> DataFrame:
@@ -76,8 +77,8 @@ def route_by_format(log: DataFrame, target: str) -> None:
 def validate_alarms(log: DataFrame) -> DataFrame:
     """Alarm messages checked as JSON; the container id and event extracted from valid ones."""
     msgs = log.where(F.col("topic") == F.lit(ALARM_TOPIC)).dropDuplicates(["partition", "offset"])
-    text = utf8_text("value")
-    parsed = strict_json(text)
+    msgs = msgs.withColumn("_text", utf8_text("value")).withColumn("_json", strict_json("_text"))
+    text, parsed = F.col("_text"), F.col("_json")
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     data = F.variant_get(parsed, "$.additionalData", "variant")
     data_is_object = F.coalesce(F.schema_of_variant(data).startswith("OBJECT"), F.lit(False))

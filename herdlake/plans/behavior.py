@@ -15,6 +15,7 @@ from herdlake.functions.payloads import MEASURES
 from herdlake.operators import behavior as B
 from herdlake.operators import learning, sketches
 from herdlake.operators.records import with_ordinal
+from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
 from herdlake.sources.topic import as_messages, publish
 
@@ -166,9 +167,14 @@ BEHAVIOR_LATEST_PER_ANIMAL_SQL = f"""SELECT animal, src_file, line_no, day, lie,
      src_file DESC, line_no DESC) AS rn FROM behavior_daily) WHERE rn = 1"""
 
 
-def behavior_minutes_check(spark: SparkSession, root: str) -> DataFrame:
-    """Validity of each row against the minutes-per-day rules, with the failing rule."""
-    return B.minutes_check(_readings(spark, root))
+def behavior_minutes_check(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Validity of each row against the minutes-per-day rules, with the failing rule.
+
+    Valid and rejected rows are also written to tables of their own under ``target``.
+    """
+    checked = B.minutes_check(_readings(spark, root))
+    B.split_checked(checked, target or fresh_dir(spark, "behavior_checked"))
+    return checked.select(*B.ROW_KEY, "observed", "valid", "reason")
 
 
 BEHAVIOR_MINUTES_CHECK_SQL = f"""SELECT src_file, line_no, lie + stand + walk AS observed, reason IS NULL AS valid, reason FROM (

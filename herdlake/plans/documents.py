@@ -8,6 +8,8 @@ version, never over the table they read.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from herdlake.operators import changes as C
 from herdlake.operators import documents as D
 from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
-from herdlake.sources.versions import write_version
+from herdlake.sources.versions import write_next_version, write_version
+
+LOG = logging.getLogger(__name__)
 
 # Defaults of the expiry purge: a week without posting, as of the end of May 2024 (UTC).
 PURGE_AS_OF = "2024-05-31T00:00:00Z"
@@ -163,10 +167,13 @@ ALARM_HISTORY_CAPPED_MULTI_SQL = _CAPPED_SQL.format(
 
 
 def alarm_history_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """The collection with all alarm events folded in; written as a new version to ``target`` if given."""
-    merged = C.upsert_history(_docs(spark, root), _events(spark, root))
-    if target is not None:
-        write_version(merged, target, 1)
+    """The collection with all alarm events folded in, written as the next table version under ``target``.
+
+    How many documents were inserted, modified and left alone goes to the log.
+    """
+    docs = _docs(spark, root)
+    merged = write_next_version(C.upsert_history(docs, _events(spark, root)), target or fresh_dir(spark, "alarm_docs_upserted"))
+    LOG.info("alarm history upsert: %s", C.change_summary(docs, merged).first().asDict())
     return merged
 
 
@@ -182,11 +189,15 @@ FROM alarm_docs d FULL OUTER JOIN f ON d._id = f._id"""
 
 def alarm_purge_expired(spark: SparkSession, root: str, as_of: str = PURGE_AS_OF,
                         max_age_s: int = PURGE_MAX_AGE_S, target: str | None = None) -> DataFrame:
-    """Documents left after deleting those unposted for longer than ``max_age_s``."""
-    kept, _ = C.purge_expired(_docs(spark, root), as_of, max_age_s)
-    if target is not None:
-        write_version(kept, target, 1)
-    return kept
+    """Documents left after deleting those unposted for longer than ``max_age_s``.
+
+    They are written as the next table version under ``target``, the ids of
+    the deleted ones as the next version under ``<target>/deleted``.
+    """
+    target = target or fresh_dir(spark, "alarm_docs_purged")
+    kept, deleted = C.purge_expired(_docs(spark, root), as_of, max_age_s)
+    LOG.info("expiry purge: %s", C.delete_report(write_next_version(deleted, f"{target}/deleted")))
+    return write_next_version(kept, target)
 
 
 ALARM_PURGE_EXPIRED_SQL = """SELECT * FROM alarm_docs
@@ -202,9 +213,14 @@ ALARM_DOC_DELETE_FIRST_SQL = """SELECT * FROM alarm_docs WHERE _id IS DISTINCT F
   (SELECT min(_id) FROM alarm_docs WHERE metadata.event = 'die')"""
 
 
-def alarm_doc_delete_where(spark: SparkSession, root: str) -> DataFrame:
-    """The collection without documents whose metadata exit code is known and not '0'."""
-    kept, _ = C.delete_where(_docs(spark, root), F.col("metadata.exitCode") != F.lit("0"))
+def alarm_doc_delete_where(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The collection without documents whose metadata exit code is known and not '0'.
+
+    The ids of the deleted ones are written as the next version under ``<target>/deleted``.
+    """
+    kept, deleted = C.delete_where(_docs(spark, root), F.col("metadata.exitCode") != F.lit("0"))
+    listed = write_next_version(deleted, f"{target or fresh_dir(spark, 'alarm_docs_deleted')}/deleted")
+    LOG.info("delete by exit code: %s", C.delete_report(listed))
     return kept
 
 

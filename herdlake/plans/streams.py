@@ -1,8 +1,10 @@
 """Streaming jobs over the message log and the alarm events.
 
-Each job streams its source (``fmt="parquet"`` replays a captured log
-folder; ``fmt="kafka"`` with connector options reads a live topic), runs
-until all available input is processed, and returns the resulting table.
+Each job streams its source, runs until all available input is processed,
+and returns the resulting table.  With ``interval`` (such as "5 seconds")
+it goes on taking in new input until its query is stopped.  Topic jobs pass
+further keywords to ``stream_topic``: ``fmt="kafka"`` with ``options`` reads
+a live topic instead of a captured one.
 State and checkpoints live under the session's shared work folder.
 """
 
@@ -13,9 +15,9 @@ from pyspark.sql import functions as F
 
 from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
-from herdlake.sources.topic import read_topic, stream_topic
+from herdlake.sources.topic import read_topic, stream_tables, stream_topic
 from herdlake.streaming import ingest, state, windows
-from herdlake.streaming.runner import StreamTarget
+from herdlake.streaming.runner import StreamTarget, run, written
 
 ALARM_DDL = ("seq BIGINT, namespace STRING, domain STRING, additionalData STRUCT<event: STRING, "
              "container: STRING, image: STRING, exitCode: STRING, id: STRING, imageId: STRING>, "
@@ -23,71 +25,76 @@ ALARM_DDL = ("seq BIGINT, namespace STRING, domain STRING, additionalData STRUCT
 
 
 def stream_alarms(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(ALARM_DDL).option("pathGlobFilter", "alarm_events*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return stream_tables(spark, root, "alarm_events", ALARM_DDL, max_files_per_trigger)
 
 
-def herd_stream_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def herd_stream_ingest(spark: SparkSession, root: str, folder: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """The behavior topic decoded into typed readings and appended to the ``herd_readings`` table."""
-    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_ingest"))
-    return ingest.ingest(stream_topic(spark, root), target)
+    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_ingest"), interval)
+    return ingest.ingest(stream_topic(spark, root, **source), target)
 
 
 def herd_stream_sql_filter(spark: SparkSession, root: str, limit: float = 240,
-                           sql_text: str | None = None, folder: str | None = None) -> DataFrame:
+                           sql_text: str | None = None, folder: str | None = None,
+                           interval: str | None = None, **source) -> DataFrame:
     """Live alert table: the caller's SQL (default: low rumination) over the decoded stream."""
-    text = sql_text or ingest.LOW_RUMINATION_SQL.format(view="herd_readings", limit=limit)
-    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_sql_filter"))
-    return ingest.sql_over_stream(stream_topic(spark, root), text, target)
+    text = sql_text or ingest.LOW_RUMINATION_SQL.format(view="herd_readings_stream", limit=limit)
+    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_sql_filter"), interval)
+    return ingest.sql_over_stream(stream_topic(spark, root, **source), text, target)
 
 
-def topic_audit_tail(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def topic_audit_tail(spark: SparkSession, root: str, folder: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """One audit text line per message, naming topic and payload."""
-    return ingest.audit_tail(stream_topic(spark, root), folder or fresh_dir(spark, "topic_audit_tail"))
+    return ingest.audit_tail(stream_topic(spark, root, **source), folder or fresh_dir(spark, "topic_audit_tail"), interval)
 
 
-def herd_stream_dedup(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def herd_stream_dedup(spark: SparkSession, root: str, folder: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """The message stream with redelivered copies dropped."""
-    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_dedup"))
-    from herdlake.streaming.runner import run
+    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_dedup"), interval)
+    passed = state.dedup_positions(stream_topic(spark, root, **source))
+    run(passed, target)
+    return written(passed, target.path)
 
-    run(state.dedup_positions(stream_topic(spark, root)), target)
-    return spark.read.parquet(target.path)
 
-
-def herd_stream_hourly_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def herd_stream_hourly_counts(spark: SparkSession, root: str, folder: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """Messages per topic and hour, each window written once after it closes."""
-    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_hourly_counts"))
-    streamed = windows.hourly_counts(stream_topic(spark, root))
+    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_hourly_counts"), interval)
+    streamed = windows.hourly_counts(stream_topic(spark, root, **source))
     batch = windows.hourly_counts(read_topic(spark, root), watermark=False)
     return windows.run_windowed(streamed, batch, "window_end", target)
 
 
-def herd_stream_latest_state(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def herd_stream_latest_state(spark: SparkSession, root: str, folder: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """Latest reading per collar tag, kept current from the behavior stream."""
-    return state.keep_latest(stream_topic(spark, root), folder or fresh_dir(spark, "herd_stream_latest_state"))
+    return state.keep_latest(stream_topic(spark, root, **source), folder or fresh_dir(spark, "herd_stream_latest_state"), interval)
 
 
-def alarm_stream_severity_sliding(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def alarm_stream_severity_sliding(spark: SparkSession, root: str, folder: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """Alarms per severity in sliding one-hour windows of event time."""
-    target = StreamTarget.under(folder or fresh_dir(spark, "alarm_stream_severity_sliding"))
-    streamed = windows.severity_sliding(stream_alarms(spark, root))
+    target = StreamTarget.under(folder or fresh_dir(spark, "alarm_stream_severity_sliding"), interval)
+    streamed = windows.severity_sliding(stream_alarms(spark, root, **source))
     batch = windows.severity_sliding(read_table(spark, root, "alarm_events"), delay=None)
     return windows.run_windowed(streamed, batch, "window_end", target)
 
 
-def alarm_stream_sessions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def alarm_stream_sessions(spark: SparkSession, root: str, folder: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """Bursts of alarms per container separated by more than thirty quiet minutes."""
-    target = StreamTarget.under(folder or fresh_dir(spark, "alarm_stream_sessions"))
-    streamed = windows.alarm_sessions(stream_alarms(spark, root))
+    target = StreamTarget.under(folder or fresh_dir(spark, "alarm_stream_sessions"), interval)
+    streamed = windows.alarm_sessions(stream_alarms(spark, root, **source))
     batch = windows.alarm_sessions(read_table(spark, root, "alarm_events"), delay=None)
     return windows.run_windowed(streamed, batch, "session_end", target)
 
 
-def alarm_history_stream_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def alarm_history_stream_upsert(spark: SparkSession, root: str, folder: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """The document collection kept current from the alarm event stream, batch by batch."""
-    events = stream_alarms(spark, root)
+    events = stream_alarms(spark, root, **source)
     return state.upsert_collection(events, read_table(spark, root, "alarm_docs"),
-                                   folder or fresh_dir(spark, "alarm_history_stream_upsert"))
+                                   folder or fresh_dir(spark, "alarm_history_stream_upsert"), interval)

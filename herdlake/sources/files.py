@@ -21,7 +21,7 @@ CLASSIFICATION_DDL = (
     "day STRING, animal STRING, lie DOUBLE, stand DOUBLE, walk DOUBLE, ruminate DOUBLE, grazing DOUBLE, "
     "nothing DOUBLE, inactive DOUBLE, active DOUBLE, highActive DOUBLE"
 )
-_DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+_DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
 
 
 def file_lines(spark: SparkSession, folder: str, glob: str = "*.csv", depth: int = 2) -> DataFrame:
@@ -67,7 +67,7 @@ def read_classification_files(spark: SparkSession, folder: str, ddl: str = CLASS
         else:
             type_ok = type_ok & (cell.isNull() | cell.rlike(_DECIMAL))
             values.append(cell.try_cast(kind).alias(name))
-    width_ok = F.col("p._wrong_width").isNull()
+    width_ok = F.col("p._wrong_width").isNull() & (F.length("value") > 0)
     reason = F.when(~width_ok, F.lit("wrong_width")).when(~type_ok, F.lit("not_numeric"))
     checked = parsed.select("src_file", "pos", "value", reason.alias("reason"), *values)
     good = checked.where(F.col("reason").isNull()).drop("value", "reason")

@@ -32,18 +32,22 @@ def stream_topic(spark: SparkSession, folder: str, name: str = "herd_topic", fmt
                  options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The log as a streaming DataFrame, read from its first offset.
 
-    The parquet stand-in streams the files of ``folder`` whose name matches
-    ``<name>.parquet`` (or ``<name>*.parquet`` for a split capture).
+    The parquet stand-in streams ``<folder>/<name>*.parquet``: single files, or
+    tables that Spark wrote as folders of part files.
     """
     if fmt == "kafka":
         opts = {"startingOffsets": "earliest", **(options or {})}
         return spark.readStream.format("kafka").options(**opts).load()
-    folder = folder.rstrip("/")
-    reader = (spark.readStream.schema(TOPIC_DDL)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    return stream_tables(spark, folder, name, TOPIC_DDL, max_files_per_trigger)
+
+
+def stream_tables(spark: SparkSession, folder: str, name: str, ddl: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of ``<folder>/<name>*.parquet`` as a stream, new files as they arrive."""
+    reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def as_messages(df: DataFrame, value: str, topic: str, key: str | None = None) -> DataFrame:

@@ -22,6 +22,12 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def write_next_version(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the version after the newest at ``root`` and return it as stored."""
+    newest = latest_version(df.sparkSession, root)
+    return df.sparkSession.read.parquet(write_version(df, root, 1 if newest is None else newest + 1))
+
+
 def list_versions(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

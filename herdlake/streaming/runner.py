@@ -16,44 +16,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 @dataclass
 class StreamTarget:
-    """Where a streaming job writes: its output folder and its checkpoint folder."""
+    """Where a streaming job writes: its output folder and its checkpoint folder.
+
+    With an ``interval`` the job keeps running and looks for new input that often.
+    """
 
     path: str
     checkpoint: str
+    interval: str | None = None
 
     @classmethod
-    def under(cls, folder: str) -> "StreamTarget":
+    def under(cls, folder: str, interval: str | None = None) -> "StreamTarget":
         folder = folder.rstrip("/")
-        return cls(f"{folder}/table", f"{folder}/checkpoint")
+        return cls(f"{folder}/table", f"{folder}/checkpoint", interval)
 
 
 def start(df: DataFrame, target: StreamTarget, mode: str = "append", fmt: str = "parquet",
-          query_name: str | None = None, once: bool = True, interval: str = "5 seconds",
-          foreach_batch=None) -> StreamingQuery:
+          query_name: str | None = None, foreach_batch=None) -> StreamingQuery:
     """Start ``df`` into ``target``.
 
-    ``once=True`` processes everything available and stops (a bounded
-    replay or a scheduled catch-up); ``once=False`` runs a processing-time
-    trigger every ``interval``.
+    Without an interval the query processes everything available and stops
+    (a bounded replay or a scheduled catch-up).
     """
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", target.checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+    writer = writer.trigger(processingTime=target.interval) if target.interval else writer.trigger(availableNow=True)
     if foreach_batch is not None:
         return writer.foreachBatch(foreach_batch).start()
     return writer.format(fmt).option("path", target.path).start()
 
 
 def run(df: DataFrame, target: StreamTarget, **kwargs) -> StreamingQuery:
-    """Start, wait until all available input is processed, and surface any failure."""
-    query = start(df, target, once=True, **kwargs)
+    """Start, wait until the query ends (by itself, or stopped if it has an interval), and surface any failure."""
+    query = start(df, target, **kwargs)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """What the streaming DataFrame ``df`` has written to ``path``; no rows if it has had no input yet."""
+    spark = df.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.schema(df.schema).parquet(path) if exists else spark.createDataFrame([], df.schema)
+
+
 def last_watermark(query: StreamingQuery) -> str | None:
     """The event-time watermark after the last batch (ISO text), if the query has one."""
     for progress in reversed(query.recentProgress or []):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from herdlake.functions.text import normalize_severity
 from herdlake.functions.times import event_time
-from herdlake.streaming.runner import StreamTarget, last_watermark, run
+from herdlake.streaming.runner import StreamTarget, last_watermark, run, written
 
 FAILURE_EVENTS = ("die", "oom", "kill")
 
@@ -72,5 +72,5 @@ def finish(emitted: DataFrame, batch_result: DataFrame, end_col: str, watermark:
 def run_windowed(stream_result: DataFrame, batch_result: DataFrame, end_col: str, target: StreamTarget) -> DataFrame:
     """Run a windowed stream to completion and return its final result."""
     query = run(stream_result, target)
-    emitted = stream_result.sparkSession.read.parquet(target.path)
+    emitted = written(stream_result, target.path)
     return finish(emitted, batch_result, end_col, last_watermark(query))

@@ -84,13 +84,14 @@ def one_at_a_time_capped(spark, fields, cap):
         if a is None or a["id"] not in stored:
             continue
         arr = (stored[a["id"]] or []) + [(a["event"], a["exitCode"], r["severity"], r["eventTimestamp"])]
-        stored[a["id"]] = sorted(arr, key=sort_key(fields))[:cap]
+        stored[a["id"]] = sorted(arr, key=sort_key(fields))
+        stored[a["id"]] = stored[a["id"]][:cap] if cap >= 0 else stored[a["id"]][cap:]
     return stored
 
 
 def test_capped_push_equals_single_pushes(spark):
     for fields in (C.TIME_DESC, C.SEVERITY_THEN_TIME):
-        for cap in (1, 3, 5):
+        for cap in (5, 6000, 0, -2):
             got = as_dict(C.push_capped(docs(spark), events(spark), fields, cap))
             assert got == one_at_a_time_capped(spark, fields, cap)
 

@@ -7,11 +7,15 @@ import os
 
 from pyspark.sql import functions as F
 
+from herdlake.functions.payloads import strict_json
+from herdlake.functions.text import decimal_text, tag_is_valid
 from herdlake.operators import changes as C
 from herdlake.operators import summary as S
-from herdlake.plans import alarms, behavior, summary
+from herdlake.plans import alarms, behavior, documents, summary
+from herdlake.sources.files import read_classification_files
 from herdlake.sources.tables import read_table
-from tests.conftest import data_root
+from herdlake.sources.versions import list_versions, read_version
+from tests.conftest import data_root, same_rows
 
 
 def test_published_behavior_lines_decode_back(spark, scratch):
@@ -73,3 +77,46 @@ def test_change_reports(spark):
     _, outcome = C.push_by_match(docs, events)
     report = C.push_report(outcome)
     assert report["modified"] + report["unmatched"] == outcome.count()
+
+
+def test_upsert_and_purge_add_versions_and_list_what_went(spark, small, scratch):
+    for _ in range(2):
+        merged = documents.alarm_history_upsert(spark, small, target=f"{scratch}/up")
+        kept = documents.alarm_purge_expired(spark, small, target=f"{scratch}/purge")
+    documents.alarm_doc_delete_where(spark, small, target=f"{scratch}/where")
+    assert list_versions(spark, f"{scratch}/up") == list_versions(spark, f"{scratch}/purge") == [1, 2]
+    docs = spark.read.parquet(f"{small}/alarm_docs.parquet")
+    ids = {r._id for r in docs.collect()}
+    gone = {r._id for r in read_version(spark, f"{scratch}/purge/deleted", 2).collect()}
+    assert gone and gone == ids - {r._id for r in kept.collect()} and merged.count() >= len(ids)
+    deleted = read_version(spark, f"{scratch}/where/deleted", 1)
+    assert deleted.count() == docs.where("metadata.exitCode <> '0'").count() > 0
+
+
+def test_checked_rows_go_to_the_clean_or_the_quarantine_table(spark, small, scratch):
+    checked = behavior.behavior_minutes_check(spark, small, target=scratch)
+    clean, rejected = (spark.read.parquet(f"{scratch}/{t}") for t in ("clean", "quarantine"))
+    assert clean.count() == checked.where("valid").count() > 0
+    assert same_rows(rejected.select("src_file", "line_no", "reason").collect(), checked.where("NOT valid").select("src_file", "line_no", "reason").collect())
+
+
+def test_whole_text_json(spark):
+    cases = {"{}": True, '{"a": 1} ': True, "[1, 2]": True, '"x"': True, "1.5e3": True, "null": True, '"' + "x" * 60_000 + '"': True,
+             "{}{}": False, "{} junk }": False, '1,"x"': False, "1, 2": False, "{": False, '"' + "x" * 60_000: False, "": False, " ": False, "1],[2": False}
+    rows = spark.createDataFrame(list(enumerate(cases)), "n int, t string").select("n", strict_json("t").isNotNull().alias("ok")).collect()
+    assert {r.n: r.ok for r in rows} == dict(enumerate(cases.values()))
+
+
+def test_blank_lines_of_a_classification_file_are_quarantined(spark, scratch):
+    os.makedirs(f"{scratch}/h000001")
+    with open(f"{scratch}/h000001/20240301_classification.csv", "w") as out:
+        out.write("header\n20240301;AB000000000001 1;1;2;3;4;5;6;7;8;9\n\n20240301;short\n")
+    good, bad = read_classification_files(spark, scratch)
+    assert good.count() == 1
+    assert sorted((r.pos, r.reason) for r in bad.collect()) == [(2, "wrong_width"), (3, "wrong_width")]
+
+
+def test_plain_decimals_and_whole_tags(spark):
+    row = spark.createDataFrame([(0.0005, 540.0, 12345678.5, "AB000000000001 1\n")], "a double, b double, c double, tag string")
+    got = row.select(decimal_text("a"), decimal_text("b"), decimal_text("c"), tag_is_valid("tag")).first()
+    assert tuple(got) == ("0.0005", "540.0", "12345678.5", False)

@@ -2,12 +2,16 @@
 
 import os
 import tempfile
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from herdlake.operators.changes import upsert_history
 from herdlake.operators.topic import decoded_behavior, replay_dedup
+from herdlake.plans import streams
 from herdlake.plans.streams import stream_alarms
 from herdlake.sources.topic import read_topic, stream_topic
 from herdlake.streaming import ingest, state, windows
@@ -41,7 +45,7 @@ def test_ingest_restarts_without_loss_or_doubling(spark):
 def test_sql_over_stream_equals_batch_filter(spark):
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     split_table("herd_topic", src, 3)
-    sql = ingest.LOW_RUMINATION_SQL.format(view="herd_readings", limit=240)
+    sql = ingest.LOW_RUMINATION_SQL.format(view="herd_readings_stream", limit=240)
     got = ingest.sql_over_stream(stream_topic(spark, src, max_files_per_trigger=1), sql, StreamTarget.under(out))
     want = (decoded_behavior(read_topic(spark, os.path.join(data_root(), "sf0.001")))
             .where("status = 'ok' AND ruminate < 240").select("partition", "offset", "ts", "day", "animal", "ruminate"))
@@ -90,11 +94,11 @@ def test_latest_state_over_batches_equals_batch_max(spark):
 
 def test_collection_upsert_survives_replayed_events_and_restart(spark):
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
-    split_table("alarm_events", src, 4, 0, 2, sort=[("seq", "ascending")])
+    split_table("alarm_events", src, 4, 0, 2, sort=[("seq", "descending")])
     docs = spark.read.parquet(os.path.join(data_root(), "sf0.001", "alarm_docs.parquet"))
     events = spark.read.parquet(os.path.join(data_root(), "sf0.001", "alarm_events.parquet"))
     state.upsert_collection(stream_alarms(spark, src, 1), docs, out)
-    split_table("alarm_events", src, 4, 2, 4, sort=[("seq", "ascending")])
+    split_table("alarm_events", src, 4, 2, 4, sort=[("seq", "descending")])
     # Redeliver an early slice of events after the restart.
     early = pq.read_table(os.path.join(src, "alarm_events_000.parquet"))
     pq.write_table(early.slice(0, 20), os.path.join(src, "alarm_events_900.parquet"))
@@ -112,3 +116,48 @@ def test_audit_lines_keep_every_message(spark):
     sample = got.where(F.col("line").startswith("Topic Name=herd.behavior,Message=")).count()
     assert sample == log.where("topic = 'herd.behavior'").count()
     assert spark.read.text(os.path.join(out, "text")).count() == log.count()
+
+
+STREAM_JOBS = [
+    "herd_stream_ingest", "herd_stream_sql_filter", "topic_audit_tail", "herd_stream_dedup", "herd_stream_hourly_counts",
+    "herd_stream_latest_state", "alarm_stream_severity_sliding", "alarm_stream_sessions", "alarm_history_stream_upsert",
+]
+
+
+@pytest.fixture(scope="module")
+def part_files(spark):
+    """The same tables as Spark writes them, each a folder of several part files; and empty ones."""
+    root, empty = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for name in ("herd_topic", "alarm_events", "alarm_docs"):
+        table = spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{name}.parquet"))
+        table.repartition(3).write.parquet(f"{root}/{name}.parquet")
+        table.limit(0).write.parquet(f"{empty}/{name}.parquet")
+    return root, empty
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_jobs_read_tables_of_part_files(spark, part_files, name):
+    job = getattr(streams, name)
+    want = job(spark, os.path.join(data_root(), "sf0.001")).collect()
+    assert want and same_rows(job(spark, part_files[0]).collect(), want)
+    assert job(spark, part_files[1]).count() == 0
+
+
+def test_alerts_leave_the_ingested_table_open(spark, part_files):
+    n = streams.herd_stream_ingest(spark, part_files[0]).count()
+    streams.herd_stream_sql_filter(spark, part_files[0])
+    assert spark.sql("SELECT count(*) FROM herd_readings").first()[0] == n > 0
+
+
+def test_topic_options_reach_the_reader_and_an_interval_keeps_it_running(spark, part_files):
+    with pytest.raises(Exception, match="(?i)kafka"):
+        streams.herd_stream_ingest(spark, part_files[0], fmt="kafka", options={"subscribe": "herd.behavior"})
+    folder = tempfile.mkdtemp()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.herd_stream_dedup, spark, part_files[0], folder, "1 second")
+        while not spark.streams.active or not spark.streams.active[0].recentProgress:
+            time.sleep(0.2)
+        spark.streams.active[0].processAllAvailable()
+        assert not job.done()
+        spark.streams.active[0].stop()
+        assert job.result().count() > 0
