@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.operators import changes as C
 from herdlake.operators import documents as D
+from herdlake.operators.nested import choose_fields
 from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
 from herdlake.sources.versions import write_next_version, write_version
@@ -27,6 +28,8 @@ PURGE_MAX_AGE_S = 604800
 # Defaults of the history retention: thirty days before the same instant.
 RETENTION_AS_OF = "2024-05-31T00:00:00Z"
 RETENTION_DAYS = 30
+# What the registry does not need of an unposted document.
+UNPOSTED_LEAVE_OUT = ("posted", "metadata.id", "metadata.imageId", "events.exitcode")
 # History cap used by the capped-push jobs.
 HISTORY_CAP = 5
 
@@ -242,3 +245,23 @@ def alarm_change_summary(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
     after, _ = C.purge_expired(C.upsert_history(docs, _events(spark, root)), PURGE_AS_OF, PURGE_MAX_AGE_S)
     return C.change_summary(docs, after)
+
+
+def alarm_unposted_export(spark: SparkSession, root: str, predicate: Column | None = None, keep: list[str] | None = None,
+                          leave_out: tuple[str, ...] = UNPOSTED_LEAVE_OUT) -> DataFrame:
+    """Documents still to be forwarded, in reduced form; any filter and any choice of fields can be given.
+
+    By default those not posted whose history holds a critical alarm.
+    """
+    if predicate is None:
+        critical = F.exists("events", lambda e: F.lower(F.btrim(e["severity"], F.lit(" "))) == F.lit("critical"))
+        predicate = ~F.coalesce(F.col("posted"), F.lit(False)) & critical
+    return choose_fields(_docs(spark, root).where(predicate), keep, leave_out)
+
+
+ALARM_UNPOSTED_EXPORT_SQL = """SELECT _id,
+  CASE WHEN metadata IS NOT NULL THEN {'event': metadata.event, 'container': metadata.container,
+    'image': metadata.image, 'exitCode': metadata.exitCode} END AS metadata,
+  list_transform(events, lambda e: {'event': e.event, 'severity': e.severity, 'eventTimestamp': e.eventTimestamp}) AS events,
+  captured_at
+FROM alarm_docs WHERE posted IS NOT TRUE AND len(list_filter(events, lambda e: lower(trim(e.severity, ' ')) = 'critical')) > 0"""

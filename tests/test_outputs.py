@@ -11,7 +11,8 @@ from herdlake.functions.payloads import strict_json
 from herdlake.functions.text import decimal_text, tag_is_valid
 from herdlake.operators import changes as C
 from herdlake.operators import summary as S
-from herdlake.plans import alarms, behavior, documents, summary
+from herdlake.operators.nested import rows_as_json
+from herdlake.plans import alarms, behavior, documents, summary, topic
 from herdlake.sources.files import read_classification_files
 from herdlake.sources.tables import read_table
 from herdlake.sources.versions import list_versions, read_version
@@ -120,3 +121,24 @@ def test_plain_decimals_and_whole_tags(spark):
     row = spark.createDataFrame([(0.0005, 540.0, 12345678.5, "AB000000000001 1\n")], "a double, b double, c double, tag string")
     got = row.select(decimal_text("a"), decimal_text("b"), decimal_text("c"), tag_is_valid("tag")).first()
     assert tuple(got) == ("0.0005", "540.0", "12345678.5", False)
+
+
+def test_tables_published_as_json_parse_back(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    values = topic.table_json_publish(spark, folder, target=scratch).where("source = 'alarm_docs'").collect()
+    docs = {r["_id"]: r.asDict(recursive=True) for r in read_table(spark, folder, "alarm_docs").drop("captured_at").collect()}
+    for r in values:
+        got = json.loads(r["value"])
+        assert got.pop("captured_at").endswith("Z")
+        assert got == docs[got["_id"]]
+    tables = ("health_summary", "behavior_daily", "alarm_docs")
+    assert spark.read.parquet(scratch).count() == sum(read_table(spark, folder, t).count() for t in tables)
+    odd = spark.createDataFrame([(float("nan"), [float("inf"), 1.5], None)], "a double, b array<double>, c string")
+    assert json.loads(odd.select(rows_as_json(odd)).first()[0]) == {"a": None, "b": [None, 1.5], "c": None}
+
+
+def test_any_choice_of_fields(spark, small):
+    docs = read_table(spark, small, "alarm_docs")
+    assert same_rows(documents.alarm_unposted_export(spark, small, F.lit(True), leave_out=()).collect(), docs.collect())
+    slim = documents.alarm_unposted_export(spark, small, F.lit(True), keep=["_id", "events.event"], leave_out=())
+    assert slim.schema.simpleString() == "struct<_id:string,events:array<struct<event:string>>>"
