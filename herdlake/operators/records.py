@@ -1,8 +1,8 @@
-"""Row-level transforms for flat tables: dedup, numbering, last row per key, fields."""
+"""Numbering the rows of a table, over the whole table or within groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdlake.session import ensure_checkpoint_dir
@@ -10,11 +10,6 @@ from herdlake.session import ensure_checkpoint_dir
 _LOW_BITS = (1 << 33) - 1
 
 
-def dedup_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key; rows sharing a key are copies, so any one may stay."""
-    return df.dropDuplicates(keys)
-
-
 def with_ordinal(df: DataFrame, order: list[str], name: str = "order_id",
                  partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Add a gap-free zero-based number following ``order`` over the whole table.
@@ -62,31 +57,3 @@ def rank_in_group(df: DataFrame, group: str, order: list[str], name: str,
     if dense_on:
         return df.join(ranked.select(group, *dense_on, name), [group, *dense_on])
     return ranked.drop("_ord", "_first")
-
-
-def last_per_key(df: DataFrame, key: str | Column, order: list[Column | str],
-                 key_name: str = "key") -> DataFrame:
-    """The whole last row for each key by ``order`` (later rows replace earlier ones whole).
-
-    ``max_by`` over a struct of the row aggregates partially on the map side,
-    so a key holding most rows costs one small partial result per task.
-    """
-    key_col = F.col(key) if isinstance(key, str) else key
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    row = F.struct(*[F.col(c) for c in df.columns])
-    picked = (df.select(key_col.alias("_key"), row.alias("_row"), F.struct(*order_cols).alias("_ord"))
-              .groupBy("_key").agg(F.max_by("_row", "_ord").alias("_row")))
-    return picked.select(F.col("_key").alias(key_name), "_row.*")
-
-
-def select_fields(df: DataFrame, names: list[str]) -> DataFrame:
-    """Exactly ``names``, in that order; everything else is dropped."""
-    missing = [n for n in names if n not in df.columns]
-    if missing:
-        raise ValueError(f"unknown fields: {missing}")
-    return df.select(*names)
-
-
-def flatten(df: DataFrame, column: str, keep_before: list[str] = (), keep_after: list[str] = ()) -> DataFrame:
-    """Lift the fields of struct ``column`` one level up, between the kept columns."""
-    return df.select(*keep_before, f"{column}.*", *keep_after)

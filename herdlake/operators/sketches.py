@@ -39,11 +39,10 @@ def heavy_hitters(df: DataFrame, key: str, top: int = 20, min_share: float = 0.0
 
     Counts are exact, which satisfies any approximate-count bound.  The
     per-key count aggregates on the map side, so a key holding a third of
-    the rows is summed in every task before the shuffle; the total is the
-    sum of those per-key counts, a second pass over the small result only.
+    the rows is summed in every task before the shuffle.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_count")).persist()
-    total = counts.agg(F.sum("approx_count")).first()[0] or 0
+    total = df.count()
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_count"))
     result = (counts.where(F.col("approx_count") >= F.lit(min_share * total))
               .orderBy(F.col("approx_count").desc(), F.col(key)).limit(top))
     return result

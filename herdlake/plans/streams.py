@@ -4,7 +4,9 @@ Each job streams its source, runs until all available input is processed,
 and returns the resulting table.  With ``interval`` (such as "5 seconds")
 it goes on taking in new input until its query is stopped.  Topic jobs pass
 further keywords to ``stream_topic``: ``fmt="kafka"`` with ``options`` reads
-a live topic instead of a captured one.
+a live topic instead of a captured one.  Rows that come later than ``delay``
+behind the newest are dropped from windows and deduplication, and counted in
+the log.
 State and checkpoints live under the session's shared work folder.
 """
 
@@ -51,19 +53,19 @@ def topic_audit_tail(spark: SparkSession, root: str, folder: str | None = None,
 
 
 def herd_stream_dedup(spark: SparkSession, root: str, folder: str | None = None,
-                        interval: str | None = None, **source) -> DataFrame:
+                        interval: str | None = None, delay: str = "7 days", **source) -> DataFrame:
     """The message stream with redelivered copies dropped."""
     target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_dedup"), interval)
-    passed = state.dedup_positions(stream_topic(spark, root, **source))
+    passed = state.dedup_positions(stream_topic(spark, root, **source), delay=delay)
     run(passed, target)
     return written(passed, target.path)
 
 
 def herd_stream_hourly_counts(spark: SparkSession, root: str, folder: str | None = None,
-                        interval: str | None = None, **source) -> DataFrame:
+                        interval: str | None = None, delay: str = "7 days", **source) -> DataFrame:
     """Messages per topic and hour, each window written once after it closes."""
     target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_hourly_counts"), interval)
-    streamed = windows.hourly_counts(stream_topic(spark, root, **source))
+    streamed = windows.hourly_counts(stream_topic(spark, root, **source), delay=delay)
     batch = windows.hourly_counts(read_topic(spark, root), watermark=False)
     return windows.run_windowed(streamed, batch, "window_end", target)
 
@@ -75,19 +77,19 @@ def herd_stream_latest_state(spark: SparkSession, root: str, folder: str | None
 
 
 def alarm_stream_severity_sliding(spark: SparkSession, root: str, folder: str | None = None,
-                        interval: str | None = None, **source) -> DataFrame:
+                        interval: str | None = None, delay: str = "14 days", **source) -> DataFrame:
     """Alarms per severity in sliding one-hour windows of event time."""
     target = StreamTarget.under(folder or fresh_dir(spark, "alarm_stream_severity_sliding"), interval)
-    streamed = windows.severity_sliding(stream_alarms(spark, root, **source))
+    streamed = windows.severity_sliding(stream_alarms(spark, root, **source), delay=delay)
     batch = windows.severity_sliding(read_table(spark, root, "alarm_events"), delay=None)
     return windows.run_windowed(streamed, batch, "window_end", target)
 
 
 def alarm_stream_sessions(spark: SparkSession, root: str, folder: str | None = None,
-                        interval: str | None = None, **source) -> DataFrame:
+                        interval: str | None = None, delay: str = "14 days", **source) -> DataFrame:
     """Bursts of alarms per container separated by more than thirty quiet minutes."""
     target = StreamTarget.under(folder or fresh_dir(spark, "alarm_stream_sessions"), interval)
-    streamed = windows.alarm_sessions(stream_alarms(spark, root, **source))
+    streamed = windows.alarm_sessions(stream_alarms(spark, root, **source), delay=delay)
     batch = windows.alarm_sessions(read_table(spark, root, "alarm_events"), delay=None)
     return windows.run_windowed(streamed, batch, "session_end", target)
 

@@ -8,12 +8,16 @@ the same output instead of adding to it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class StreamTarget:
     """Where a streaming job writes: its output folder and its checkpoint folder.
@@ -53,6 +57,9 @@ def run(df: DataFrame, target: StreamTarget, **kwargs) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+    late = sum(op.get("numRowsDroppedByWatermark", 0) for progress in query.recentProgress for op in progress["stateOperators"])
+    if late:
+        LOG.warning("%d rows came later than the stream's delay and were dropped", late)
     return query
 
 
