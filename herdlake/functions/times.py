@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Alarm times: ISO local time, optional fraction of up to six digits,
 # optional trailing Z, and either 'T' or one space between date and time.
 _EVENT_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?Z?$"
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _col(c) -> Column:
@@ -52,4 +52,4 @@ def event_time(c) -> Column:
 def utc_date(ts) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from herdlake.functions.payloads import MEASURES
 from herdlake.functions.text import csv_cell, decimal_text, normalize_tag, tag_is_valid
 from herdlake.functions.times import compact_day, reading_day
-from herdlake.operators.records import rank_in_group
 
 ROW_KEY = ["src_file", "line_no"]
 WIRE_FIELDS = ["day", "animal", *MEASURES]
 
 
-def distinct_readings(df: DataFrame) -> DataFrame:
-    """Drop copies from files delivered twice: (src_file, line_no) identifies a row."""
-    return df.dropDuplicates(ROW_KEY)
+def distinct_readings(df: DataFrame, *columns: str) -> DataFrame:
+    """Drop copies from files delivered twice: (src_file, line_no) identifies a row.
+
+    Copies are equal in every column, so whole rows are compared, which Spark
+    does by hashing.  With ``columns`` only these and the row's key are read.
+    """
+    return (df.select(*ROW_KEY, *columns) if columns else df).distinct()
 
 
 def with_herd_day(df: DataFrame) -> DataFrame:
@@ -32,7 +35,8 @@ def with_herd_day(df: DataFrame) -> DataFrame:
 
 
 def herd_daily_stats(df: DataFrame) -> DataFrame:
-    rows = with_herd_day(distinct_readings(df)).where(F.col("day_date").isNotNull())
+    rows = distinct_readings(df, "day", "animal", "lie", "ruminate", "active", "highActive")
+    rows = with_herd_day(rows).where(F.col("day_date").isNotNull())
     return (rows.groupBy("herd", F.col("day_date").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct("animal").alias("n_animals"),
@@ -44,7 +48,7 @@ def herd_daily_stats(df: DataFrame) -> DataFrame:
 
 def herd_rollup(df: DataFrame) -> DataFrame:
     """Rumination at (herd, day), herd and whole-table level in one grouping-sets pass."""
-    rows = with_herd_day(distinct_readings(df)).where(F.col("day_date").isNotNull())
+    rows = with_herd_day(distinct_readings(df, "day", "ruminate")).where(F.col("day_date").isNotNull())
     agg = (rows.rollup("herd", F.col("day_date").alias("day"))
            .agg(F.grouping_id().alias("_gid"),
                 F.count(F.lit(1)).alias("n_rows"),
@@ -71,10 +75,9 @@ def activity_rank(df: DataFrame, top: int = 3) -> DataFrame:
             .select("herd", "day", "animal", "value", F.col("rank").cast("int").alias("rank")))
 
 
-def animal_days(df: DataFrame, measure: str, dedup: bool = True) -> DataFrame:
+def animal_days(df: DataFrame, measure: str) -> DataFrame:
     """Mean of ``measure`` per (animal, day) over rows where both are known."""
-    rows = distinct_readings(df) if dedup else df
-    rows = (rows.withColumn("day_date", reading_day("day"))
+    rows = (distinct_readings(df, "day", "animal", measure).withColumn("day_date", reading_day("day"))
             .where(F.col("animal").isNotNull() & F.col(measure).isNotNull()
                    & F.col("day_date").isNotNull()))
     return (rows.groupBy("animal", F.col("day_date").alias("day"))
@@ -182,14 +185,12 @@ def encode_delimited(df: DataFrame) -> DataFrame:
 def file_publish_lines(df: DataFrame) -> DataFrame:
     """Number each file's lines from zero in line order and build the wire message.
 
-    Copies of a row share its line number; the position is a dense rank of
-    line_no within src_file, computed without a per-file window so that one
-    very large file is still spread over many tasks.
+    Copies of a row share its line number and so its position.  A file holds
+    one herd's day, which bounds each window.
     """
-    ranked = rank_in_group(df, "src_file", ["line_no"], "order_id", dense_on=["line_no"])
-    cells = [F.col("order_id").cast("string"), *wire_cells()]
-    return ranked.select("src_file", "line_no", F.col("order_id").cast("bigint").alias("order_id"),
-                         encode_line(cells).alias("value"))
+    position = F.dense_rank().over(Window.partitionBy("src_file").orderBy("line_no")) - 1
+    ranked = df.withColumn("order_id", position.cast("bigint"))
+    return ranked.select("src_file", "line_no", "order_id", encode_line([F.col("order_id").cast("string"), *wire_cells()]).alias("value"))
 
 
 def tag_spellings(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from herdlake.operators.behavior import ROW_KEY, distinct_readings
 
 
 def complete_rows(df: DataFrame, columns=MEASURES) -> DataFrame:
-    rows = distinct_readings(df)
+    rows = distinct_readings(df, *columns)
     for c in columns:
         rows = rows.where(F.col(c).isNotNull())
     return rows
@@ -142,7 +142,7 @@ def anomaly_scores(df: DataFrame, history_days: int = 14, min_history: int = 3)
     available z values, so 0 is typical and larger is stranger.
     """
     features = ["lie", "ruminate", "active"]
-    rows = (distinct_readings(df)
+    rows = (distinct_readings(df, "day", "animal", *features)
             .withColumn("herd", F.substring_index("src_file", "/", 1))
             .withColumn("day", reading_day("day"))
             .where(F.col("animal").isNotNull() & F.col("day").isNotNull()))

@@ -1,4 +1,4 @@
-"""Numbering the rows of a table, over the whole table or within groups."""
+"""Numbering all rows of a table."""
 
 from __future__ import annotations
 
@@ -40,20 +40,3 @@ def with_ordinal(df: DataFrame, order: list[str], name: str = "order_id",
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_part", "_local", "_offset"))
-
-
-def rank_in_group(df: DataFrame, group: str, order: list[str], name: str,
-                  dense_on: list[str] | None = None) -> DataFrame:
-    """Zero-based position of each row within its ``group`` following ``order``.
-
-    Skew-safe form of ``row_number() over (partition by group ...)``: a
-    global ordinal minus the first ordinal of the group.  With ``dense_on``
-    rows equal on those columns share a position (a dense rank).
-    """
-    base = df.select(group, *(dense_on or order)).distinct() if dense_on else df
-    numbered = with_ordinal(base, [group, *(dense_on or order)], "_ord")
-    firsts = numbered.groupBy(group).agg(F.min("_ord").alias("_first"))
-    ranked = numbered.join(firsts, group).withColumn(name, F.col("_ord") - F.col("_first"))
-    if dense_on:
-        return df.join(ranked.select(group, *dense_on, name), [group, *dense_on])
-    return ranked.drop("_ord", "_first")

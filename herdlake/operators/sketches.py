@@ -26,7 +26,7 @@ def rumination_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ``percentile_approx`` returns observed values with rank error at most
     1/accuracy of the count, well inside the 1% allowed.
     """
-    rows = (distinct_readings(df).select(reading_day("day").alias("day"), "ruminate")
+    rows = (distinct_readings(df, "day", "ruminate").select(reading_day("day").alias("day"), "ruminate")
             .where(F.col("ruminate").isNotNull() & F.col("day").isNotNull()))
     q = F.percentile_approx("ruminate", [0.1, 0.5, 0.9], accuracy)
     agg = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

@@ -22,6 +22,6 @@ def load_classification_files(spark: SparkSession, folder: str, target: str | No
     return good, bad
 
 
-def read_summary_text(spark: SparkSession, folder: str) -> DataFrame:
+def read_summary_text(spark: SparkSession, folder: str, line_breaks: bool = True) -> DataFrame:
     """Health summary CSV files with every cell as exact text and empty cells as ''."""
-    return read_text_table(spark, folder)
+    return read_text_table(spark, folder, line_breaks)

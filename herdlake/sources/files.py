@@ -3,18 +3,16 @@
 Classification files are ``;`` separated with a defective header (its last
 cell also holds ``,milk_yield,milk_composition``), so they are read by a
 fixed schema applied by position and the header line is skipped.  Line
-positions come from the scan itself (file, split start, order within the
-split), numbered without a per-file window so a very large file is still
-numbered by many tasks.
+positions come from the scan itself: the order within a split of the file,
+shifted by the lines of the splits before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from herdlake.functions.payloads import MEASURES, parse_ddl
-from herdlake.operators.records import rank_in_group
 
 # The eleven fields of a classification file line, in file order.
 CLASSIFICATION_DDL = (
@@ -27,18 +25,21 @@ _DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
 def file_lines(spark: SparkSession, folder: str, glob: str = "*.csv", depth: int = 2) -> DataFrame:
     """Every line of the matching files under ``folder`` with ``src_file`` and 1-based ``line``.
 
-    ``src_file`` is the last ``depth`` components of the file path.
+    ``src_file`` is the last ``depth`` components of the file path.  A first scan
+    counts the lines of each split; text is neither sorted nor shuffled.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
            .option("lineSep", "\n").text(folder)
            .select("value", F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_mid")))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("_path", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    splits = splits.select("_path", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
     rel = "((?:[^/]+/){%d}[^/]+)$" % (depth - 1)
-    raw = raw.withColumn("src_file", F.regexp_extract("_path", rel, 1))
-    numbered = rank_in_group(raw, "src_file", ["_block", "_mid"], "_line")
-    return numbered.select("src_file", (F.col("_line") + 1).alias("line"),
-                           F.regexp_replace("value", "\r$", "").alias("value"))
+    line = (F.col("_mid") + F.col("_shift") + 1).alias("line")
+    return raw.join(splits, ["_path", "_block"]).select(
+        F.regexp_extract("_path", rel, 1).alias("src_file"), line, F.regexp_replace("value", "\r$", "").alias("value"))
 
 
 def read_classification_files(spark: SparkSession, folder: str, ddl: str = CLASSIFICATION_DDL,
@@ -75,10 +76,13 @@ def read_classification_files(spark: SparkSession, folder: str, ddl: str = CLASS
     return good, bad
 
 
-def read_text_table(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV table with a header, every cell kept as its exact text and empty cells as ''."""
+def read_text_table(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """A CSV table with a header, every cell kept as its exact text and empty cells as ''.
+
+    Without ``line_breaks`` in any cell a large file is read by many tasks, otherwise by one.
+    """
     df = (spark.read.option("header", "true").option("inferSchema", "false")
-          .option("multiLine", "true").option("quote", '"').option("escape", '"')
+          .option("multiLine", str(line_breaks).lower()).option("quote", '"').option("escape", '"')
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .csv(path))
     return df.fillna("")

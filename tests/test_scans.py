@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from herdlake.operators.records import rank_in_group, with_ordinal
-from herdlake.operators.sequences import next_match, run_numbers
+from herdlake.operators.records import with_ordinal
+from herdlake.operators.sequences import next_match, value_runs
+from herdlake.sources.files import file_lines
 
 
 def timeline(spark, n=400, seed=3):
@@ -32,23 +33,17 @@ def test_next_match_equals_scan(spark):
     assert got == want
 
 
-def test_run_numbers_equal_scan(spark):
+def test_value_runs_equal_scan(spark):
     rows, df = timeline(spark)
     df = df.withColumn("bucket", F.floor(F.col("t") / 5))
-    got = {r["seq"]: r["v"] for r in run_numbers(df, "key", ["t", "seq"], "bucket", ["image"], "v").collect()}
-    want = {}
-    by_key = {}
-    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
-        by_key.setdefault(r[0], []).append(r)
-    for seqs in by_key.values():
-        v = 0
-        prev = object()
-        for r in seqs:
-            if r[4] != prev:
-                v += 1
-            prev = r[4]
-            want[r[2]] = v
-    assert got == want
+    got = sorted((r["key"], r["run"], r["t"], r["seq"], r["image"], r["n"]) for r in value_runs(df, "key", ["t", "seq"], "bucket", ["image"]).collect())
+    want = []
+    for key, t, seq, _, image in sorted(rows, key=lambda r: r[:3]):
+        if want and want[-1][0] == key and want[-1][4] == image:
+            want[-1][5] += 1
+        else:
+            want.append([key, want[-1][1] + 1 if want and want[-1][0] == key else 1, t, seq, image, 1])
+    assert got == [tuple(w) for w in want]
 
 
 def test_ordinal_is_gap_free_in_order(spark):
@@ -59,9 +54,13 @@ def test_ordinal_is_gap_free_in_order(spark):
     assert [(g[1], g[2]) for g in got] == sorted(rows)
 
 
-def test_dense_rank_in_group(spark):
-    rows = [("big", n) for n in range(300)] + [("big", 5), ("small", 10), ("small", 3)]
-    df = spark.createDataFrame(rows, "g STRING, n INT")
-    got = {(r["g"], r["n"]): r["r"] for r in rank_in_group(df, "g", ["n"], "r", dense_on=["n"]).collect()}
-    assert got[("big", 0)] == 0 and got[("big", 5)] == 5 and got[("big", 299)] == 299
-    assert got[("small", 3)] == 0 and got[("small", 10)] == 1
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch):
+    for name, n in (("a", 5000), ("b", 3), ("c", 700)):
+        with open(f"{scratch}/{name}.csv", "w") as out:
+            out.writelines(f"{name} {i + 1}\n" for i in range(n))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = file_lines(spark, scratch, depth=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(lines) == 5703 and all(r["value"] == f"{r['src_file'][0]} {r['line']}" for r in lines)
