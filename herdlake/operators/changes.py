@@ -14,8 +14,12 @@ container sending a large share of all alarms never builds a large array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from herdlake.operators.documents import element_of_event
 
@@ -32,12 +36,6 @@ def _changes(events: DataFrame, key: str = "additionalData.id") -> DataFrame:
                     "additionalData"))
 
 
-def _ordered_elements(rows: DataFrame, key: str = "_key") -> DataFrame:
-    """Per key, its elements as an array in seq order."""
-    collected = rows.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("seq", "element"))).alias("_pairs"))
-    return collected.select(key, F.transform("_pairs", lambda p: p["element"]).alias("_new"))
-
-
 def _append(stored: Column, new: Column) -> Column:
     return F.concat(F.coalesce(stored, F.array()), new)
 
@@ -68,41 +66,114 @@ def insert_report(report: DataFrame) -> dict:
     return {"inserted": inserted, "refused": (row["candidates"] or 0) - inserted}
 
 
-def push_by_match(docs: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append each event to the first document (smallest _id) whose container matches.
+def push_elements(docs: DataFrame, changes: DataFrame, match: str, array: str, key: str = "_id",
+                  report: Observation | None = None) -> DataFrame:
+    """Append elements to ``array`` of the first document (smallest ``key``) whose field ``match`` fits.
 
-    Returns (collection with ``_id, events``, per-container outcome with
-    ``matched``).  Unknown containers change nothing; documents are never
-    created here.
+    Each change has ``to`` (the value to match), ``place`` (unique; pushes
+    happen in its order) and ``element``.  An array that is NULL or missing is
+    created; NULL matches nothing and no document is created.  ``report``
+    observes how many documents were ``modified`` and how many changes were
+    ``unmatched``; without it those are dropped before anything is collected.
+    """
+    targets = docs.where(F.col(match).isNotNull()).groupBy(F.col(match).alias("to")).agg(F.min(key).alias("_target"))
+    found = F.col("_target").isNotNull()
+    sent = changes.join(targets, "to", "left" if report else "inner").groupBy("_target").agg(
+        F.array_sort(F.collect_list(F.when(found, F.struct("place", "element")))).alias("_pushed"), F.count_if(~found).alias("_lost"))
+    merged = docs.withColumn("_stored", F.lit(True)).join(sent, F.col(key) == F.col("_target"), "full_outer" if report else "left")
+    if report:
+        merged = merged.observe(report, F.count_if(found).alias("modified"), F.coalesce(F.sum("_lost"), F.lit(0)).alias("unmatched"))
+    new = F.transform("_pushed", lambda p: p["element"])
+    stored = F.col(array) if array in docs.columns else F.lit(None)
+    grown = _append(F.col(array), new) if array in docs.columns else new
+    return merged.where("_stored").withColumn(array, F.when(found, grown).otherwise(stored)).drop("_stored", "_target", "_pushed", "_lost")
+
+
+def push_alarms(docs: DataFrame, events: DataFrame, report: Observation | None = None) -> DataFrame:
+    """Append each alarm to the history of the first document with its container's name."""
+    rows = _changes(events, "additionalData.container").select(F.col("_key").alias("to"), F.col("seq").alias("place"), "element")
+    return push_elements(docs, rows, "metadata.container", "events", report=report)
+
+
+def to_set(value: Column, when: Column) -> Column:
+    """The value that a change gives a field where ``when`` holds; elsewhere the change does not name the field."""
+    return F.when(when, F.struct(value.alias("to")))
+
+
+def set_fields(docs: DataFrame, changes: DataFrame, key_of_change: Column, fields: dict[str, Column], order: str = "seq",
+               key: str = "_id", report: Observation | None = None) -> DataFrame:
+    """Set any fields of documents by id, and add whether that ``modified`` a document.
+
+    ``fields`` maps the path of a field, nested or new, to what each change
+    sets it to (see ``to_set``).  Changes apply in ``order``, so the last one that
+    names a field wins.  NULL can be set; a NULL record in which a field is set
+    becomes a record with its other fields NULL.  ``report`` observes how many
+    documents were ``modified`` and how many ids were ``unmatched``.
     """
-    rows = _changes(events, "additionalData.container")
-    per_container = _ordered_elements(rows)
-    targets = (docs.where(F.col("metadata.container").isNotNull())
-               .groupBy(F.col("metadata.container").alias("_key")).agg(F.min("_id").alias("_target")))
-    outcome = per_container.join(targets, "_key", "left")
-    pushes = outcome.where(F.col("_target").isNotNull()).select(F.col("_target").alias("_id"), "_new")
-    merged = docs.join(pushes, "_id", "left")
-    events_col = F.when(F.col("_new").isNull(), F.col("events")).otherwise(_append(F.col("events"), F.col("_new")))
-    result = merged.select("_id", events_col.alias("events"))
-    return result, outcome.select("_key", F.col("_target").isNotNull().alias("matched"))
+    named = changes.where(key_of_change.isNotNull()).select(
+        key_of_change.alias("_to"), F.col(order).alias("_order"), *(v.alias(f"_set{i}") for i, v in enumerate(fields.values())))
+    sets = {path: F.col(f"_set{i}") for i, path in enumerate(fields)}
+    any_set = reduce(or_, (v.isNotNull() for v in sets.values()))
+    latest = named.where(any_set).groupBy("_to").agg(
+        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_order"))).alias(name) for name in named.columns[2:]))
+    merged = docs.withColumn("_stored", F.lit(True)).join(latest, F.col(key) == F.col("_to"), "full_outer" if report else "left")
+    old = {path: F.col(path) if _has_field(docs.schema, path) else F.lit(None) for path in fields}
+    differs = reduce(or_, (v.isNotNull() & ~old[path].eqNullSafe(v["to"]) for path, v in sets.items()))
+    merged = merged.withColumn("modified", F.col("_stored").isNotNull() & differs)
+    if report:
+        merged = merged.observe(report, F.count_if("modified").alias("modified"), F.count_if(F.col("_stored").isNull()).alias("unmatched"))
+    parts = _by_first_name(sets)
+    columns = [_with_sets(F.col(f.name), f.dataType, parts[f.name]).alias(f.name) if f.name in parts else F.col(f.name) for f in docs.schema]
+    added = [_with_sets(F.lit(None), None, parts[name]).alias(name) for name in parts if name not in docs.columns]
+    return merged.where("_stored").select(*columns, *added, "modified")
+
+
+def _has_field(kind: T.DataType | None, path: str) -> bool:
+    for name in path.split("."):
+        if not isinstance(kind, T.StructType) or name not in kind.names:
+            return False
+        kind = kind[name].dataType
+    return True
+
+
+def _by_first_name(sets: dict[str, Column]) -> dict[str, dict[str, Column]]:
+    parts: dict[str, dict[str, Column]] = {}
+    for path, value in sets.items():
+        name, _, rest = path.partition(".")
+        parts.setdefault(name, {})[rest] = value
+    return parts
+
+
+def _with_sets(value: Column, kind: T.DataType | None, sets: dict[str, Column]) -> Column:
+    """``value`` with what ``sets`` holds for it (path '') or for fields within it."""
+    if "" in sets:
+        return F.when(sets[""].isNotNull(), sets[""]["to"]).otherwise(value)
+    known = {f.name: f.dataType for f in kind} if isinstance(kind, T.StructType) else {}
+    parts = _by_first_name(sets)
+    fields = []
+    for name in dict.fromkeys([*known, *parts]):
+        old = value[name] if name in known else F.lit(None)
+        fields.append((_with_sets(old, known.get(name), parts[name]) if name in parts else old).alias(name))
+    return F.when(value.isNotNull() | reduce(or_, (v.isNotNull() for v in sets.values())), F.struct(*fields))
 
 
 def set_image(docs: DataFrame, events: DataFrame) -> DataFrame:
     """Set metadata.image and imageId from each container's latest alarm (largest seq)."""
-    latest = (events.where(F.col("additionalData.id").isNotNull())
-              .groupBy(F.col("additionalData.id").alias("_id"))
-              .agg(F.max_by(F.struct(F.col("additionalData.image").alias("image"),
-                                     F.col("additionalData.imageId").alias("imageId")), "seq").alias("_new")))
-    merged = docs.join(latest, "_id", "left")
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name)
-                       for f in docs.schema["metadata"].dataType.fields])
-    base = F.coalesce(F.col("metadata"), empty)
-    updated = base.withField("image", F.col("_new.image")).withField("imageId", F.col("_new.imageId"))
-    matched = F.col("_new").isNotNull()
-    same = (F.col("metadata.image").eqNullSafe(F.col("_new.image"))
-            & F.col("metadata.imageId").eqNullSafe(F.col("_new.imageId")))
-    return merged.select("_id", F.when(matched, updated).otherwise(F.col("metadata")).alias("metadata"),
-                         (matched & ~same).alias("changed"))
+    latest = {f"metadata.{name}": to_set(F.col(f"additionalData.{name}"), F.lit(True)) for name in ("image", "imageId")}
+    return set_fields(docs, events, F.col("additionalData.id"), latest).select("_id", "metadata", F.col("modified").alias("changed"))
+
+
+def set_from_alarms(docs: DataFrame, events: DataFrame, report: Observation | None = None) -> DataFrame:
+    """Set what each kind of alarm tells: the image at a start, exit code and posting at a failure, the last health check."""
+    kind, failed = F.col("additionalData.event"), F.col("additionalData.event").isin("die", "oom")
+    fields = {
+        "metadata.image": to_set(F.col("additionalData.image"), kind == "start"),
+        "metadata.imageId": to_set(F.col("additionalData.imageId"), kind == "start"),
+        "metadata.exitCode": to_set(F.col("additionalData.exitCode"), failed),
+        "posted": to_set(F.lit(False), failed),
+        "last_check": to_set(F.col("eventTimestamp"), kind == "health_status"),
+    }
+    return set_fields(docs, events, F.col("additionalData.id"), fields, report=report)
 
 
 def compare_elements(fields: list[tuple[str, bool]]):
@@ -154,23 +225,43 @@ TIME_DESC = [("eventTimestamp", False), ("event", False), ("exitcode", False), (
 SEVERITY_THEN_TIME = [("severity", True), ("eventTimestamp", False), ("event", True), ("exitcode", True)]
 
 
+def foldable(docs: DataFrame) -> DataFrame:
+    """The collection in the form that changes are folded into.
+
+    ``pushed`` keeps the seq of every element that a change added, and
+    ``created`` that of the event which a new document's metadata come from.  So
+    late and repeated changes find their place in whatever fold they arrive.
+    """
+    element = "struct<event:string,exitcode:string,severity:string,eventTimestamp:string>"
+    metadata = docs.schema["metadata"].dataType.simpleString()
+    return docs.select(*DOC_COLUMNS, F.array().cast(f"array<struct<seq:bigint,element:{element}>>").alias("pushed"),
+                       F.lit(None).cast(f"struct<seq:bigint,metadata:{metadata}>").alias("created"))
+
+
+def fold_changes(folded: DataFrame, events: DataFrame) -> DataFrame:
+    """Fold alarm events into a ``foldable`` collection; each seq counts once, in any order and number of folds."""
+    new = _changes(events).groupBy(F.col("_key").alias("_id")).agg(
+        F.collect_list(F.struct("seq", "element")).alias("_new"), F.min(F.struct("seq", F.col("additionalData").alias("metadata"))).alias("_first"))
+    merged = folded.withColumn("_stored", F.lit(True)).join(new, "_id", "full_outer")
+    pushed = F.when(F.col("_new").isNull(), F.col("pushed")).otherwise(F.array_sort(F.array_distinct(_append(F.col("pushed"), F.col("_new")))))
+    is_new = F.col("_stored").isNull() | F.col("created").isNotNull()
+    return merged.select(*DOC_COLUMNS, pushed.alias("pushed"), F.when(is_new, F.least("created", "_first")).alias("created"))
+
+
+def folded_documents(folded: DataFrame) -> DataFrame:
+    """The documents of a ``foldable`` collection, with every change folded into it so far."""
+    grown = _append(F.col("events"), F.transform("pushed", lambda p: p["element"]))
+    return folded.select("_id", F.coalesce("created.metadata", "metadata").alias("metadata"),
+                         F.when(F.size("pushed") > 0, grown).otherwise(F.col("events")).alias("events"), "posted", "captured_at")
+
+
 def upsert_history(docs: DataFrame, events: DataFrame) -> DataFrame:
     """Fold events into one document per container and merge with the stored collection.
 
     Known containers get their new elements appended in seq order; unknown
     ones become new documents whose metadata is their first event's record.
     """
-    rows = _changes(events)
-    folded = (rows.groupBy("_key")
-              .agg(F.array_sort(F.collect_list(F.struct("seq", "element"))).alias("_pairs"),
-                   F.min_by("additionalData", "seq").alias("_meta"))
-              .select(F.col("_key").alias("_id"), "_meta",
-                      F.transform("_pairs", lambda p: p["element"]).alias("_new")))
-    merged = docs.select(*DOC_COLUMNS, F.lit(True).alias("_stored")).join(folded, "_id", "full_outer")
-    stored = F.col("_stored").isNotNull()
-    events_col = F.when(F.col("_new").isNull(), F.col("events")).otherwise(_append(F.col("events"), F.col("_new")))
-    return merged.select("_id", F.when(stored, F.col("metadata")).otherwise(F.col("_meta")).alias("metadata"),
-                         events_col.alias("events"), "posted", "captured_at")
+    return folded_documents(fold_changes(foldable(docs), events))
 
 
 def delete_first(docs: DataFrame, predicate: Column) -> DataFrame:
@@ -185,12 +276,6 @@ def delete_first_report(before: DataFrame, after: DataFrame) -> str:
     return "1 document deleted" if before.count() > after.count() else "document not found"
 
 
-def push_report(outcome: DataFrame) -> dict:
-    """How many documents a push modified and how many containers matched none."""
-    row = outcome.agg(F.count_if("matched").alias("modified"), F.count_if(~F.col("matched")).alias("unmatched")).first()
-    return {"modified": row["modified"], "unmatched": row["unmatched"]}
-
-
 def delete_where(docs: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
     """(kept, deleted ids): only rows where the predicate is true are deleted; NULL keeps the row."""
     hit = F.coalesce(predicate, F.lit(False))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.operators import changes as C
@@ -127,8 +127,7 @@ GROUP BY id"""
 
 def alarm_history_push(spark: SparkSession, root: str) -> DataFrame:
     """Each alarm appended to the first document whose container name matches."""
-    result, _ = C.push_by_match(_docs(spark, root), _events(spark, root))
-    return result
+    return C.push_alarms(_docs(spark, root), _events(spark, root)).select("_id", "events")
 
 
 ALARM_HISTORY_PUSH_SQL = f"""WITH ch AS (SELECT additionalData.container AS c, list({_ELEM} ORDER BY seq) AS new
@@ -143,6 +142,32 @@ def alarm_metadata_set(spark: SparkSession, root: str) -> DataFrame:
     return C.set_image(_docs(spark, root), _events(spark, root))
 
 
+def alarm_doc_set_fields(spark: SparkSession, root: str, report: Observation | None = None) -> DataFrame:
+    """Documents with the fields that their alarms set: image, exit code, posting and last health check.
+
+    ``report`` observes how many documents were modified and how many ids matched none.
+    """
+    changed = C.set_from_alarms(_docs(spark, root), _events(spark, root), report)
+    return changed.select("_id", "metadata", "posted", "last_check", "modified")
+
+
+ALARM_DOC_SET_FIELDS_SQL = """WITH ch AS (SELECT additionalData.id AS _id, additionalData.event AS kind, seq, additionalData AS a, eventTimestamp AS ts
+    FROM alarm_events WHERE additionalData.id IS NOT NULL),
+  l AS (SELECT _id, arg_max({'image': a.image, 'imageId': a.imageId}, seq) FILTER (kind = 'start') AS started,
+      arg_max({'code': a.exitCode}, seq) FILTER (kind IN ('die', 'oom')) AS failed,
+      arg_max({'ts': ts}, seq) FILTER (kind = 'health_status') AS checked FROM ch GROUP BY 1),
+  n AS (SELECT d._id, d.metadata AS m, d.posted AS was, started IS NULL AND failed IS NULL AS kept,
+      CASE WHEN started IS NULL THEN d.metadata.image ELSE started.image END AS image,
+      CASE WHEN started IS NULL THEN d.metadata.imageId ELSE started.imageId END AS imageId,
+      CASE WHEN failed IS NULL THEN d.metadata.exitCode ELSE failed.code END AS code,
+      CASE WHEN failed IS NULL THEN d.posted ELSE false END AS posted, checked.ts AS last_check
+    FROM alarm_docs d LEFT JOIN l USING (_id))
+SELECT _id, CASE WHEN m IS NOT NULL OR NOT kept THEN {'event': m.event, 'container': m.container, 'image': image,
+    'exitCode': code, 'id': m.id, 'imageId': imageId} END AS metadata, posted, last_check,
+  posted IS DISTINCT FROM was OR last_check IS NOT NULL OR image IS DISTINCT FROM m.image
+    OR imageId IS DISTINCT FROM m.imageId OR code IS DISTINCT FROM m.exitCode AS modified FROM n"""
+
+
 def alarm_history_capped(spark: SparkSession, root: str, cap: int = HISTORY_CAP) -> DataFrame:
     """Touched histories sorted by time descending and cut to ``cap`` elements."""
     return C.push_capped(_docs(spark, root), _events(spark, root), C.TIME_DESC, cap)

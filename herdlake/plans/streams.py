@@ -100,3 +100,12 @@ def alarm_history_stream_upsert(spark: SparkSession, root: str, folder: str | No
     events = stream_alarms(spark, root, **source)
     return state.upsert_collection(events, read_table(spark, root, "alarm_docs"),
                                    folder or fresh_dir(spark, "alarm_history_stream_upsert"), interval)
+
+
+def alarm_history_compaction(spark: SparkSession, root: str, folder: str | None = None,
+                             interval: str | None = None, fold_every: int = 100, **source) -> DataFrame:
+    """The document collection after its log of changes, filled by the event stream, is folded into it."""
+    folder = folder or fresh_dir(spark, "alarm_history_compaction")
+    state.upsert_collection(stream_alarms(spark, root, **source), read_table(spark, root, "alarm_docs"), folder, interval, fold_every)
+    state.fold_log(spark, folder)
+    return state.current_collection(spark, folder)

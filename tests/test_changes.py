@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from herdlake.operators import changes as C
@@ -121,10 +122,11 @@ def same(a, b):
 
 
 def test_push_goes_to_smallest_id_only(spark):
-    result, outcome = C.push_by_match(docs(spark), events(spark))
-    got = as_dict(result)
+    report = Observation()
+    got = as_dict(C.push_alarms(docs(spark), events(spark), report))
     assert len(got["a"]) == 2 + 30 and got["b"] is None
-    assert {r["_key"]: r["matched"] for r in outcome.collect()} == {"c1": True, "c2": True, "c9": False}
+    assert report.get == {"modified": 2, "unmatched": 1}
+    assert got == as_dict(C.push_alarms(docs(spark), events(spark)))
     assert len(got["d"]) == 3
 
 
@@ -136,6 +138,28 @@ def test_set_image_and_changed_flag(spark):
     assert rows["b"]["metadata"]["image"] == "img:3"
 
 
+def test_any_field_can_be_set(spark):
+    changes = spark.createDataFrame([(1, "a", 5, None), (2, "a", None, "x"), (3, "c", 7, None), (4, "none", 1, None)], "seq INT, id STRING, level INT, note STRING")
+    fields = {"metadata.site.level": C.to_set(F.col("level"), F.col("level").isNotNull()), "metadata.image": C.to_set(F.col("note"), F.lit(True)),
+              "checks.note": C.to_set(F.col("note"), F.col("note").isNotNull())}
+    report = Observation()
+    got = {r["_id"]: r for r in C.set_fields(docs(spark), changes, F.col("id"), fields, report=report).collect()}
+    assert got["a"]["metadata"]["site"]["level"] == 5 and got["a"]["metadata"]["image"] == "x" and got["a"]["checks"]["note"] == "x"
+    assert got["c"]["metadata"]["site"]["level"] == 7 and got["c"]["metadata"]["container"] is None and got["c"]["checks"] is None
+    assert got["b"]["metadata"]["container"] == "c1" and got["b"]["metadata"]["site"] is None and not got["b"]["modified"]
+    assert report.get == {"modified": 2, "unmatched": 1}
+
+
+def test_folds_in_any_order_and_number_give_one_result(spark):
+    log = events(spark)
+    want = C.upsert_history(docs(spark), log)
+    folded = C.foldable(docs(spark))
+    for part in ("seq % 3 = 2", "seq % 3 = 0 OR seq > 25", "seq < 20"):
+        folded = C.fold_changes(folded, log.where(part))
+    folded = C.fold_changes(C.fold_changes(folded, log), log.limit(0))
+    assert same(C.folded_documents(folded), want)
+
+
 def test_deletes_and_null_predicates(spark):
     d = docs(spark)
     kept, deleted = C.delete_where(d, F.col("metadata.exitCode") != F.lit("0"))

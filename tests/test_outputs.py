@@ -5,6 +5,7 @@ import io
 import json
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from herdlake.functions.payloads import strict_json
@@ -75,9 +76,16 @@ def test_change_reports(spark):
     assert C.delete_first_report(docs, after) == "1 document deleted"
     none = C.delete_first(docs, F.col("metadata.event") == "no such event")
     assert C.delete_first_report(docs, none) == "document not found"
-    _, outcome = C.push_by_match(docs, events)
-    report = C.push_report(outcome)
-    assert report["modified"] + report["unmatched"] == outcome.count()
+    names = {r.c for r in docs.select("metadata.container").toDF("c").collect()} - {None}
+    sent = [r.c for r in events.dropDuplicates(["seq"]).select("additionalData.container").toDF("c").collect() if r.c is not None]
+    report = Observation()
+    C.push_alarms(docs, events, report).collect()
+    assert report.get == {"modified": len(names & set(sent)), "unmatched": sum(c not in names for c in sent)}
+    ids = {r._id for r in docs.collect()}
+    report = Observation()
+    changed = documents.alarm_doc_set_fields(spark, os.path.join(data_root(), "sf0.001"), report).collect()
+    named = {r.i for r in events.where("additionalData.event IN ('start', 'die', 'oom', 'health_status')").select("additionalData.id").toDF("i").collect()}
+    assert report.get == {"modified": sum(r.modified for r in changed), "unmatched": len(named - ids - {None})}
 
 
 def test_upsert_and_purge_add_versions_and_list_what_went(spark, small, scratch):

@@ -14,6 +14,7 @@ from herdlake.operators.topic import decoded_behavior, replay_dedup
 from herdlake.plans import streams
 from herdlake.plans.streams import stream_alarms
 from herdlake.sources.topic import read_topic, stream_topic
+from herdlake.sources.versions import list_versions
 from herdlake.streaming import ingest, state, windows
 from herdlake.streaming.runner import StreamTarget, run
 from tests.conftest import data_root, same_rows
@@ -107,6 +108,21 @@ def test_collection_upsert_survives_replayed_events_and_restart(spark):
     assert same_rows(got.collect(), want.collect())
 
 
+def test_log_is_folded_from_time_to_time(spark):
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    split_table("alarm_events", src, 5, sort=[("seq", "descending")])
+    small = os.path.join(data_root(), "sf0.001")
+    docs = spark.read.parquet(f"{small}/alarm_docs.parquet")
+    got = state.upsert_collection(stream_alarms(spark, src, 1), docs, out, fold_every=2)
+    want = upsert_history(docs, spark.read.parquet(f"{small}/alarm_events.parquet")).collect()
+    assert list_versions(spark, f"{out}/docs") == [0, 2, 4] and same_rows(got.collect(), want)
+    os.remove(f"{out}/docs/v=000000000004/_SUCCESS")  # as if the last fold had been interrupted
+    assert same_rows(state.current_collection(spark, out).collect(), want)
+    for _ in range(2):
+        state.fold_log(spark, out)
+    assert list_versions(spark, f"{out}/docs") == [0, 2, 5] and same_rows(state.current_collection(spark, out).collect(), want)
+
+
 def test_audit_lines_keep_every_message(spark):
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     split_table("herd_topic", src, 2)
@@ -121,6 +137,7 @@ def test_audit_lines_keep_every_message(spark):
 STREAM_JOBS = [
     "herd_stream_ingest", "herd_stream_sql_filter", "topic_audit_tail", "herd_stream_dedup", "herd_stream_hourly_counts",
     "herd_stream_latest_state", "alarm_stream_severity_sliding", "alarm_stream_sessions", "alarm_history_stream_upsert",
+    "alarm_history_compaction",
 ]
 
 
