@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdlake.functions.payloads import MEASURES
+from herdlake.functions.text import normalize_tag
 from herdlake.functions.times import reading_day
 from herdlake.operators.behavior import ROW_KEY, distinct_readings
 
+#: The tag of collars that no cow wears yet.
+UNASSIGNED_TAG = "ZZ000000000000 0"
+MINUTES_PER_DAY = 1440
+
 
 def complete_rows(df: DataFrame, columns=MEASURES) -> DataFrame:
     rows = distinct_readings(df, *columns)
@@ -171,3 +176,38 @@ def anomaly_scores(df: DataFrame, history_days: int = 14, min_history: int = 3)
                          *[F.col(f"herd_z_{c}") for c in features],
                          *[F.col(f"own_z_{c}") for c in features],
                          score.alias("score"))
+
+
+#: Least deviation of an animal's share of the day spent in one behavior.
+LEAST_SPREAD = 0.05
+
+
+def unusual_days(df: DataFrame) -> DataFrame:
+    """How far each animal's day is from its usual one: ``tag``, ``day`` and ``score``, higher for stranger days.
+
+    Lying, rumination and activity are taken as shares of the minutes observed
+    and compared with the animal's mean over all days, in standard deviations.
+    Rows without these measures, a readable day or an assigned tag are left out.
+    """
+    measures = ("lie", "ruminate", "active")
+    observed = F.greatest(F.coalesce(F.col("lie") + F.col("stand") + F.col("walk"), F.lit(MINUTES_PER_DAY)), F.lit(1))
+    rows = distinct_readings(df, "day", "animal", "lie", "stand", "walk", "ruminate", "active").dropna(subset=list(measures))
+    daily = (rows.select(normalize_tag("animal").alias("tag"), reading_day("day").alias("day"), *((F.col(m) / observed).alias(m) for m in measures))
+             .where((F.col("tag") != UNASSIGNED_TAG) & F.col("day").isNotNull())
+             .groupBy("tag", "day").agg(*(F.avg(m).alias(m) for m in measures)))
+    own = Window.partitionBy("tag")
+    far = (F.pow((F.col(m) - F.avg(m).over(own)) / F.greatest(F.stddev_samp(m).over(own), F.lit(LEAST_SPREAD)), 2) for m in measures)
+    return daily.select("tag", "day", F.sqrt(sum(far, F.lit(0.0))).alias("score"))
+
+
+def with_known_days(scored: DataFrame, abnormal: DataFrame) -> DataFrame:
+    """Add whether the farm's log has the animal as ill or calving on that day (``known``)."""
+    logged = abnormal.select(normalize_tag("animal").alias("tag"), "day").dropna().distinct()
+    return scored.join(logged.withColumn("_logged", F.lit(True)), ["tag", "day"], "left").select("tag", "day", "score", F.col("_logged").isNotNull().alias("known"))
+
+
+def ranking_precision(scored: DataFrame) -> dict:
+    """Of as many top scores as there are known days (``n``), the share that is known; and the share among all rows."""
+    rows, n = scored.agg(F.count("*"), F.count_if("known")).first()
+    hits = scored.orderBy(F.desc("score"), "tag", "day").limit(n).where("known").count()
+    return {"n": n, "precision": hits / n if n else None, "share": n / rows if rows else None}

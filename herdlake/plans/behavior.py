@@ -8,6 +8,8 @@ the tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
 from herdlake.sources.topic import as_messages, publish
 
+LOG = logging.getLogger(__name__)
+
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "behavior_daily")
@@ -256,3 +260,13 @@ def behavior_kmeans_profiles(spark: SparkSession, root: str) -> DataFrame:
 def behavior_anomaly_score(spark: SparkSession, root: str) -> DataFrame:
     """Unusualness of each animal-day against its herd that day and its own past."""
     return learning.anomaly_scores(_readings(spark, root))
+
+
+def behavior_anomaly_score_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every animal-day scored for unusual behavior, beside what the farm's log of ill and calving cows says.
+
+    The log plays no part in the score; how well the two agree goes to the job log.
+    """
+    scored = learning.with_known_days(learning.unusual_days(_readings(spark, root)), read_table(spark, root, "abnormal_days"))
+    LOG.info("unusual days against known ones: %s", learning.ranking_precision(scored))
+    return scored
