@@ -77,21 +77,26 @@ def decode_reading(text, ddl: str = READING_DDL, trim: str = " ") -> Column:
     text = F.col(text) if isinstance(text, str) else text
     fields = parse_ddl(ddl)
     staging = ", ".join(f"c{i} STRING" for i in range(len(fields))) + ", _wrong_width STRING"
-    parsed = F.from_csv(text, staging, _CSV_OPTIONS)
-    cells = [F.btrim(parsed[f"c{i}"], F.lit(trim)) for i in range(len(fields))]
     missing = text.isNull() | (F.length(text) == 0)
-    ok = ~missing & parsed["_wrong_width"].isNull()
-    for cell, (_, kind) in zip(cells, fields):
-        if kind != "STRING":
-            ok = ok & F.coalesce(_cell_ok(cell, kind), F.lit(False))
-    status = F.when(missing, F.lit("missing")).when(ok, F.lit("ok")).otherwise(F.lit("malformed"))
-    values = []
-    for cell, (name, kind) in zip(cells, fields):
+
+    def read(parsed: Column) -> Column:
+        cells = [F.btrim(parsed[f"c{i}"], F.lit(trim)) for i in range(len(fields))]
+        ok = ~missing & parsed["_wrong_width"].isNull()
+        for cell, (_, kind) in zip(cells, fields):
+            if kind != "STRING":
+                ok = ok & F.coalesce(_cell_ok(cell, kind), F.lit(False))
         # An ok row has every cell; a NULL text cell there was written empty.
-        value = F.coalesce(cell, F.lit("")) if kind == "STRING" else cell.try_cast(kind)
-        values.append(F.when(ok, value).alias(name))
-    bad = F.when(~missing & ~ok, text).alias("bad_payload")
-    return F.struct(status.alias("status"), *values, bad)
+        values = [F.coalesce(cell, F.lit("")) if kind == "STRING" else cell.try_cast(kind) for cell, (_, kind) in zip(cells, fields)]
+        return F.struct(ok.alias("ok"), *(value.alias(name) for value, (name, _) in zip(values, fields)))
+
+    def judge(reading: Column) -> Column:
+        ok = reading["ok"]
+        status = F.when(missing, F.lit("missing")).when(ok, F.lit("ok")).otherwise(F.lit("malformed"))
+        return F.struct(status.alias("status"), *(F.when(ok, reading[name]).alias(name) for name, _ in fields),
+                        F.when(~missing & ~ok, text).alias("bad_payload"))
+
+    # As the argument of a function a parsed line is one value; written out in every cell it would be parsed for each.
+    return F.transform(F.transform(F.array(F.from_csv(text, staging, _CSV_OPTIONS)), read), judge)[0]
 
 
 def strict_json(text) -> Column:

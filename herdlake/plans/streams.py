@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdlake.functions.text import normalize_tag
+from herdlake.functions.times import compact_day
+from herdlake.operators.summary import with_last_lameness
+from herdlake.operators.topic import BEHAVIOR_TOPIC
 from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
 from herdlake.sources.topic import read_topic, stream_tables, stream_topic
@@ -37,6 +41,36 @@ def herd_stream_ingest(spark: SparkSession, root: str, folder: str | None = None
     return ingest.ingest(stream_topic(spark, root, **source), target)
 
 
+def herd_stream_ingest_kafka(spark: SparkSession, root: str, folder: str | None = None, interval: str = "5 seconds",
+                             fmt: str = "parquet", options: dict | None = None, **source) -> DataFrame:
+    """The behavior ingest on a live topic, with a new batch every few seconds until its query is stopped.
+
+    A live topic (``fmt="kafka"``) is read from its latest offset unless
+    ``options`` say otherwise.  A captured one has an end, where the job stops.
+    ``ingest.readings(spark, target, ...)`` is the table as it stands, also while the job runs.
+    """
+    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_ingest_kafka"), interval)
+    log = stream_topic(spark, root, fmt=fmt, options={"startingOffsets": "latest", **(options or {})}, **source)
+    query = ingest.start_ingest(log, target, "live_readings_ingest")
+    if fmt != "kafka":
+        query.processAllAvailable()
+        query.stop()
+    query.awaitTermination()
+    return ingest.readings(spark, target)
+
+
+def herd_stream_health_context(spark: SparkSession, root: str, folder: str | None = None, interval: str | None = None,
+                               delay: str = "7 days", **source) -> DataFrame:
+    """Every collar reading of the stream with the cow's number and its last lameness score."""
+    target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_health_context"), interval)
+    log = stream_topic(spark, root, **source).where(F.col("topic") == BEHAVIOR_TOPIC)
+    rows = ingest.decode_stream(state.dedup_positions(log, delay)).where("status = 'ok'").select(
+        "partition", "offset", compact_day("day").alias("day"), normalize_tag("animal").alias("tag"), "ruminate", "active")
+    judged = with_last_lameness(rows.where("day IS NOT NULL"), read_table(spark, root, "health_summary"))
+    run(judged, target)
+    return written(judged, target.path)
+
+
 def herd_stream_sql_filter(spark: SparkSession, root: str, limit: float = 240,
                            sql_text: str | None = None, folder: str | None = None,
                            interval: str | None = None, **source) -> DataFrame:
@@ -66,8 +100,9 @@ def herd_stream_hourly_counts(spark: SparkSession, root: str, folder: str | None
     """Messages per topic and hour, each window written once after it closes."""
     target = StreamTarget.under(folder or fresh_dir(spark, "herd_stream_hourly_counts"), interval)
     streamed = windows.hourly_counts(stream_topic(spark, root, **source), delay=delay)
-    batch = windows.hourly_counts(read_topic(spark, root), watermark=False)
-    return windows.run_windowed(streamed, batch, "window_end", target)
+    source.pop("max_files_per_trigger", None)
+    log = read_topic(spark, root, **source)
+    return windows.run_windowed(streamed, lambda since: windows.hourly_counts(log, watermark=False, since=since), "window_end", target)
 
 
 def herd_stream_latest_state(spark: SparkSession, root: str, folder: str | None = None,
@@ -81,8 +116,8 @@ def alarm_stream_severity_sliding(spark: SparkSession, root: str, folder: str |
     """Alarms per severity in sliding one-hour windows of event time."""
     target = StreamTarget.under(folder or fresh_dir(spark, "alarm_stream_severity_sliding"), interval)
     streamed = windows.severity_sliding(stream_alarms(spark, root, **source), delay=delay)
-    batch = windows.severity_sliding(read_table(spark, root, "alarm_events"), delay=None)
-    return windows.run_windowed(streamed, batch, "window_end", target)
+    events = read_table(spark, root, "alarm_events")
+    return windows.run_windowed(streamed, lambda since: windows.severity_sliding(events, delay=None, since=since), "window_end", target)
 
 
 def alarm_stream_sessions(spark: SparkSession, root: str, folder: str | None = None,
@@ -90,8 +125,8 @@ def alarm_stream_sessions(spark: SparkSession, root: str, folder: str | None = N
     """Bursts of alarms per container separated by more than thirty quiet minutes."""
     target = StreamTarget.under(folder or fresh_dir(spark, "alarm_stream_sessions"), interval)
     streamed = windows.alarm_sessions(stream_alarms(spark, root, **source), delay=delay)
-    batch = windows.alarm_sessions(read_table(spark, root, "alarm_events"), delay=None)
-    return windows.run_windowed(streamed, batch, "session_end", target)
+    events = read_table(spark, root, "alarm_events")
+    return windows.run_windowed(streamed, lambda since: windows.alarm_sessions(events, delay=None, since=since), "session_end", target)
 
 
 def alarm_history_stream_upsert(spark: SparkSession, root: str, folder: str | None = None,

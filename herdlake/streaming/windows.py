@@ -4,15 +4,17 @@ Each aggregation runs in append mode behind a watermark, so a window is
 written once, after it closes, and its state is then dropped.  The delay
 must cover how late data arrives (days for this log), so nothing is lost.
 
-A bounded replay ends before the last windows close.  ``finish`` then
-closes them: windows that end after the final watermark were never
-written, and are computed from the source rows they need (a pushed-down
-time filter) and added to the written ones.
+A bounded replay ends before the last windows close.  ``run_windowed`` then
+closes them: windows that end after the final watermark were never written.
+They are computed from the source rows ``since`` which they can begin, and
+added to the written ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.text import normalize_severity
@@ -22,9 +24,15 @@ from herdlake.streaming.runner import StreamTarget, last_watermark, run, written
 FAILURE_EVENTS = ("die", "oom", "kill")
 
 
-def hourly_counts(log: DataFrame, delay: str = "7 days", watermark: bool = True) -> DataFrame:
-    """Messages per topic and UTC hour (redeliveries counted), plus empty payloads."""
+def _before(time: str, span: str) -> Column:
+    return F.lit(time).cast("timestamp") - F.expr(f"INTERVAL '{span}'")
+
+
+def hourly_counts(log: DataFrame, delay: str = "7 days", watermark: bool = True, since: str | None = None) -> DataFrame:
+    """Messages per topic and UTC hour (redeliveries counted), plus empty payloads; whole for hours that end after ``since``."""
     src = log.withWatermark("timestamp", delay) if watermark else log
+    if since:
+        src = src.where(F.col("timestamp") >= _before(since, "1 hour"))
     empty = F.col("value").isNull() | (F.length("value") == 0)
     agg = src.groupBy("topic", F.window("timestamp", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_if(empty).alias("n_empty"))
@@ -41,16 +49,21 @@ def _timed_alarms(events: DataFrame, delay: str | None) -> DataFrame:
     return rows
 
 
-def severity_sliding(events: DataFrame, delay: str | None = "14 days") -> DataFrame:
-    """Alarms per normalized severity in one-hour windows starting every quarter hour."""
+def severity_sliding(events: DataFrame, delay: str | None = "14 days", since: str | None = None) -> DataFrame:
+    """Alarms per normalized severity in one-hour windows starting every quarter hour; whole for those that end after ``since``."""
+    if since:
+        events = events.where(event_time("eventTimestamp") >= _before(since, "1 hour"))
     rows = _timed_alarms(events, delay).withColumn("severity", normalize_severity("severity"))
     agg = rows.groupBy(F.window("t", "1 hour", "15 minutes"), "severity").agg(F.count(F.lit(1)).alias("n"))
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "severity", "n")
 
 
-def alarm_sessions(events: DataFrame, gap: str = "30 minutes", delay: str | None = "14 days") -> DataFrame:
-    """Per container, bursts of alarms separated by quiet gaps longer than ``gap``."""
+def alarm_sessions(events: DataFrame, gap: str = "30 minutes", delay: str | None = "14 days", since: str | None = None) -> DataFrame:
+    """Per container, bursts of alarms separated by quiet gaps longer than ``gap``; all of those that end after ``since``."""
+    if since:
+        recent = events.where(event_time("eventTimestamp") >= _before(since, gap)).select("additionalData.id").distinct()
+        events = events.join(recent, F.col("additionalData.id") == F.col("id"), "left_semi")
     rows = (_timed_alarms(events, delay)
             .where(F.col("additionalData").isNotNull() & F.col("additionalData.id").isNotNull())
             .select(F.col("additionalData.id").alias("id"), "t", F.col("additionalData.event").alias("event")))
@@ -61,16 +74,13 @@ def alarm_sessions(events: DataFrame, gap: str = "30 minutes", delay: str | None
                       F.col("session_window.end").alias("session_end"), "n_events", "n_failures")
 
 
-def finish(emitted: DataFrame, batch_result: DataFrame, end_col: str, watermark: str | None) -> DataFrame:
-    """Emitted windows plus the windows still open at the final watermark, computed in batch."""
-    if watermark is None:
-        return batch_result
-    still_open = batch_result.where(F.col(end_col) > F.lit(watermark).cast("timestamp"))
-    return emitted.unionByName(still_open)
-
+def run_windowed(stream_result: DataFrame, batch_result: Callable[[str | None], DataFrame], end_col: str, target: StreamTarget) -> DataFrame:
+    """Run a windowed stream to completion and return its final result.
 
-def run_windowed(stream_result: DataFrame, batch_result: DataFrame, end_col: str, target: StreamTarget) -> DataFrame:
-    """Run a windowed stream to completion and return its final result."""
-    query = run(stream_result, target)
-    emitted = written(stream_result, target.path)
-    return finish(emitted, batch_result, end_col, last_watermark(query))
+    ``batch_result`` computes the same windows in batch, those that end after a given time.
+    """
+    watermark = last_watermark(run(stream_result, target))
+    rest = batch_result(watermark)
+    if watermark is None:
+        return rest
+    return written(stream_result, target.path).unionByName(rest.where(F.col(end_col) > F.lit(watermark).cast("timestamp")))

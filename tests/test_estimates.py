@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 
+from herdlake.operators import learning
 from herdlake.plans import alarms, behavior, summary
 from tests.conftest import data_root, duck
 
@@ -115,3 +116,11 @@ def test_anomaly_scores_cover_every_animal_day(spark):
     n_keys = scored.select("herd", "animal", "day").distinct().count()
     assert scored.count() == n_keys
     assert scored.where("score < 0").count() == 0
+
+
+def test_unusual_days_find_ill_cows_without_their_labels(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    scored = behavior.behavior_anomaly_score_labels(spark, folder).persist()
+    report = learning.ranking_precision(scored)
+    assert report["n"] >= 100 and report["precision"] >= 4 * report["share"]
+    assert scored.where("score IS NULL OR isnan(score)").count() == 0 and scored.select("tag", "day").distinct().count() == scored.count()

@@ -1,6 +1,7 @@
 """Written outputs: published messages, JSON Lines exports and mergeable profile state."""
 
 import csv
+import datetime as dt
 import io
 import json
 import os
@@ -150,3 +151,14 @@ def test_any_choice_of_fields(spark, small):
     assert same_rows(documents.alarm_unposted_export(spark, small, F.lit(True), leave_out=()).collect(), docs.collect())
     slim = documents.alarm_unposted_export(spark, small, F.lit(True), keep=["_id", "events.event"], leave_out=())
     assert slim.schema.simpleString() == "struct<_id:string,events:array<struct<event:string>>>"
+
+
+def test_documents_written_as_json_parse_back(spark, small):
+    docs = {r["_id"]: r.asDict(recursive=True) for r in read_table(spark, small, "alarm_docs").withColumn("captured_at", F.unix_micros("captured_at")).collect()}
+    encoded = documents.alarm_docs_encode_json(spark, small).collect()
+    assert len(encoded) == len(docs)
+    for r in encoded:
+        got = json.loads(r["json"])
+        since_epoch = dt.datetime.fromisoformat(got["captured_at"]) - dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+        got["captured_at"] = since_epoch // dt.timedelta(microseconds=1)
+        assert got == docs[r["_id"]]

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from herdlake.functions.text import normalize_tag
+from herdlake.functions.times import compact_day, dmy_date
 from herdlake.operators.changes import upsert_history
 from herdlake.operators.topic import decoded_behavior, replay_dedup
 from herdlake.plans import streams
@@ -68,9 +70,10 @@ def test_hourly_windows_equal_batch(spark):
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     split_table("herd_topic", src, 3, sort=[("timestamp", "ascending")])
     streamed = windows.hourly_counts(stream_topic(spark, src, max_files_per_trigger=1), delay="1 hour")
-    batch = windows.hourly_counts(read_topic(spark, os.path.join(data_root(), "sf0.001")), watermark=False)
+    log = read_topic(spark, os.path.join(data_root(), "sf0.001"))
+    batch = lambda since: windows.hourly_counts(log, watermark=False, since=since)
     got = windows.run_windowed(streamed, batch, "window_end", StreamTarget.under(out))
-    assert same_rows(got.collect(), batch.collect())
+    assert same_rows(got.collect(), batch(None).collect())
 
 
 def test_alarm_windows_and_sessions_equal_batch(spark):
@@ -79,9 +82,9 @@ def test_alarm_windows_and_sessions_equal_batch(spark):
     events = spark.read.parquet(os.path.join(data_root(), "sf0.001", "alarm_events.parquet"))
     for build, end in ((windows.severity_sliding, "window_end"), (windows.alarm_sessions, "session_end")):
         streamed = build(stream_alarms(spark, src, max_files_per_trigger=1))
-        batch = build(events, delay=None)
+        batch = lambda since: build(events, delay=None, since=since)
         got = windows.run_windowed(streamed, batch, end, StreamTarget.under(tempfile.mkdtemp()))
-        assert same_rows(got.collect(), batch.collect())
+        assert same_rows(got.collect(), batch(None).collect())
 
 
 def test_latest_state_over_batches_equals_batch_max(spark):
@@ -137,7 +140,7 @@ def test_audit_lines_keep_every_message(spark):
 STREAM_JOBS = [
     "herd_stream_ingest", "herd_stream_sql_filter", "topic_audit_tail", "herd_stream_dedup", "herd_stream_hourly_counts",
     "herd_stream_latest_state", "alarm_stream_severity_sliding", "alarm_stream_sessions", "alarm_history_stream_upsert",
-    "alarm_history_compaction",
+    "alarm_history_compaction", "herd_stream_ingest_kafka", "herd_stream_health_context",
 ]
 
 
@@ -145,7 +148,7 @@ STREAM_JOBS = [
 def part_files(spark):
     """The same tables as Spark writes them, each a folder of several part files; and empty ones."""
     root, empty = tempfile.mkdtemp(), tempfile.mkdtemp()
-    for name in ("herd_topic", "alarm_events", "alarm_docs"):
+    for name in ("herd_topic", "alarm_events", "alarm_docs", "health_summary"):
         table = spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{name}.parquet"))
         table.repartition(3).write.parquet(f"{root}/{name}.parquet")
         table.limit(0).write.parquet(f"{empty}/{name}.parquet")
@@ -160,6 +163,30 @@ def test_jobs_read_tables_of_part_files(spark, part_files, name):
     assert job(spark, part_files[1]).count() == 0
 
 
+def test_live_ingest_gives_the_same_rows_and_goes_on_after_a_stop(spark, part_files):
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    split_table("herd_topic", src, 4, 0, 2)
+    streams.herd_stream_ingest_kafka(spark, src, out, "1 second", max_files_per_trigger=1)
+    split_table("herd_topic", src, 4, 2, 4)
+    got = streams.herd_stream_ingest_kafka(spark, src, out, "1 second", max_files_per_trigger=1)
+    assert same_rows(got.collect(), streams.herd_stream_ingest(spark, part_files[0]).collect())
+
+
+def test_readings_carry_the_last_lameness_score(spark):
+    small = os.path.join(data_root(), "sf0.001")
+    got = {(r.partition, r.offset): r for r in streams.herd_stream_health_context(spark, small).collect()}
+    log = replay_dedup(read_topic(spark, small).where("topic = 'herd.behavior'"))
+    rows = decoded_behavior(log).where("status = 'ok'").select("partition", "offset", compact_day("day").alias("day"), normalize_tag("animal").alias("tag")).where("day IS NOT NULL").collect()
+    scores = spark.read.parquet(f"{small}/health_summary.parquet").select(
+        normalize_tag("animal").alias("tag"), dmy_date("exp_date").alias("day"), "row_pos", "cowID", F.trim("lameness").alias("lameness")).collect()
+    assert len(got) == len(rows) and any(r.cow for r in got.values())
+    for row in rows:
+        fit = [(s.day, s.row_pos, s.cowID, int(s.lameness)) for s in scores if s.tag == row.tag and s.day and s.day <= row.day and s.lameness in ("0", "1", "2", "3")]
+        best = max(fit, default=(None,) * 4)
+        r = got[row.partition, row.offset]
+        assert (r.tag, r.scored_on, r.cow, r.lameness) == (row.tag, best[0], best[2], best[3])
+
+
 def test_alerts_leave_the_ingested_table_open(spark, part_files):
     n = streams.herd_stream_ingest(spark, part_files[0]).count()
     streams.herd_stream_sql_filter(spark, part_files[0])
