@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +36,13 @@ def train(rows: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.select("row_pos", F.col("label").cast("int").alias("label"),
-                         vector_to_array("probability")[1].alias("score"))
+    """Probability of label 1, written out as a column expression over the fitted numbers."""
+    _, scaler, fitted = model.stages
+    margin = F.lit(float(fitted.intercept))
+    for name, mean, spread, weight in zip(FEATURES, scaler.mean, scaler.std, fitted.coefficients, strict=True):
+        if spread > 0:
+            margin = margin + (F.col(name) - float(mean)) * float(weight / spread)
+    return rows.select("row_pos", F.col("label").cast("int").alias("label"), (1 / (1 + F.exp(-margin))).alias("score"))
 
 
 def lameness_holdout(summary: DataFrame, folds: int = 5, model_path: str | None = None) -> DataFrame:
