@@ -73,7 +73,8 @@ PLAIN = {
 # Addresses and numbers made up for the test.
 PRIVATE = [
     None, "", "mail a.b@c.de, x@y and a@b.c_d@e.f", "é 1.2.3.4.5.6.7.8 256.1.1.1 001.002.003.004", "4111 1111 1111 1111 4111-1111-1111-1112",
-    "+1 (555) 555-0100 +123 +49 30 1234567-", "a@b.c1.2.3.4 +4111111111111111", "1" * 50_000, "a" * 50_000 + "@b.c", "+1" + " " * 50_000 + "2",
+    "+1 (555) 555-0100 +123 +49 30 1234567-", "a@b.c1.2.3.4 +4111111111111111", "10.0.0.1 0.0.0.0 192.168.000.1 127.0.0.256 000.00.0.0000",
+    "0" * 4_000 + ".0.0.256", "1" * 50_000, "a" * 50_000 + "@b.c", "+1" + " " * 50_000 + "2",
 ]
 
 
