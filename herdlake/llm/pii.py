@@ -28,11 +28,8 @@ CANDIDATE = (r"(?<![0-9])\(?[0-9]{2,4}\)?(?:[ .-][0-9]{2,4}){2,4}(?![0-9])"
              r"|(?<![^\s,;:=\"'<>|()])[^\s,;:=\"'<>|()]*[0-9@][^\s,;:=\"'<>|()]*")
 SHORTEST_CANDIDATE = 6
 
-ROUNDS = 3
 MIN_SUPPORT = 10
 MIN_CONFIDENCE = 0.9
-#: Patterns in a learned model, the best supported first.
-MODEL_PATTERNS = 1000
 
 #: Characters before a match that are kept as its context.
 CONTEXT_CHARS = 40
@@ -112,13 +109,13 @@ def _unknown(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), F.filter(_found(text, CANDIDATE), lambda c: (F.length(c["value"]) >= SHORTEST_CANDIDATE) & apart(c))).otherwise(F.array().cast(NO_SPANS))
 
 
-def learn_context(docs: DataFrame, text_col: str = "text") -> dict[str, str]:
-    """Patterns of context that announce personal data, each with the kind it announces.
+def learn_context(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Patterns of context that announce personal data: ``pattern`` and the kind it ``announces``.
 
     What the fixed patterns find are the seeds.  Patterns and the distinct strings they stand before
     form a graph.  In each round a pattern is trusted if at least ten of its strings are known to be of
     one kind and these are nine tenths of all; its other strings then count as known, too, and may
-    support further patterns.
+    support further patterns.  The rounds end when one finds no new string.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = _with_spans(docs.where(F.col(text_col).rlike("[0-9@]")).select(text_col), text_col)
@@ -129,14 +126,12 @@ def learn_context(docs: DataFrame, text_col: str = "text") -> dict[str, str]:
     strings = F.concat(*(tagged(F.col(f"_{k}"), k) for k in KINDS), tagged(_unknown(F.col(text_col)), None))
     seen = texts.select(F.inline(strings)).select(context_word(F.col("before")).alias("pattern"), "value", "kind")
     links = seen.where("pattern IS NOT NULL").groupBy("pattern", "value").agg(F.max("kind").alias("kind")).checkpoint()
-    for _ in range(ROUNDS):
-        trusted = _trusted(links)
+    while True:
+        trusted = _trusted(links).checkpoint()
         news = links.where("kind IS NULL").join(trusted, "pattern").where(_may_be(F.col("announces"), F.col("value"))).groupBy("value").agg(F.max("announces").alias("found")).checkpoint()
         if news.isEmpty():
-            break
+            return trusted
         links = links.join(news, "value", "left").select("pattern", "value", F.coalesce("kind", "found").alias("kind")).checkpoint()
-    best = _trusted(links).orderBy(F.desc("support"), "pattern").limit(MODEL_PATTERNS)
-    return {r.pattern: r.announces for r in best.collect()}
 
 
 def _trusted(links: DataFrame) -> DataFrame:
@@ -144,16 +139,29 @@ def _trusted(links: DataFrame) -> DataFrame:
     known = F.when(F.col("kind").isNotNull(), F.struct("count", "kind"))
     scored = by_kind.groupBy("pattern").agg(F.sum("count").alias("n"), F.max(known).alias("most"))
     return scored.where((F.col("most.count") >= MIN_SUPPORT) & (F.col("most.count") >= MIN_CONFIDENCE * F.col("n"))).select(
-        "pattern", F.col("most.kind").alias("announces"), F.col("most.count").alias("support"))
+        "pattern", F.col("most.kind").alias("announces"))
 
 
-def _announced(context: dict[str, str], before: Column, value: Column) -> Column:
-    """The kind that the learned context gives a candidate, or null."""
-    kind = F.try_element_at(F.map_from_arrays(F.lit(list(context)), F.lit(list(context.values()))), context_word(before))
+def _with_context(docs: DataFrame, context: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_context``, a map from the words in a text that announce something to the kind, or null.
+
+    What a text holds depends on nothing but the text, so its digest serves as the key and copies share one map.
+    """
+    text = F.col(text_col)
+    digest = F.sha2(F.coalesce(text, F.lit("")), 256)
+    words = F.array_distinct(F.transform(_found(text, CANDIDATE), lambda s: context_word(s["before"])))
+    asked = docs.where(text.rlike("[0-9@]")).select(digest.alias("_digest"), F.explode(words).alias("pattern")).where("pattern IS NOT NULL").distinct()
+    maps = asked.join(context, "pattern").groupBy("_digest").agg(F.map_from_entries(F.collect_list(F.struct("pattern", "announces"))).alias("_context"))
+    return docs.withColumn("_digest", digest).join(maps, "_digest", "left").drop("_digest")
+
+
+def _announced(before: Column, value: Column) -> Column:
+    """The kind that the text's context gives a candidate, or null."""
+    kind = F.try_element_at(F.col("_context"), context_word(before))
     return F.when(_may_be(kind, value), kind)
 
 
-def find_personal_data(docs: DataFrame, context: dict[str, str], text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, context: DataFrame | None, text_col: str = "text") -> DataFrame:
     """All columns, with ``base`` and ``learned``: arrays of (order, start, end, kind) in that order.
 
     ``base`` holds what the fixed patterns find, ``learned`` what only the context gives away; the two
@@ -166,16 +174,17 @@ def find_personal_data(docs: DataFrame, context: dict[str, str], text_col: str =
     def of_kind(kind: str) -> Column:
         return F.transform(f"_{kind}", lambda s: as_span(s, F.lit(kind)))
 
-    found = _with_spans(docs, text_col)
+    learns = context is not None and not context.isEmpty()
+    found = _with_spans(_with_context(docs, context, text_col) if learns else docs, text_col)
     base = F.array_sort(F.concat(*(of_kind(k) for k in KINDS)))
     learned = F.array().cast("array<struct<order:int,start:int,end:int,kind:string>>")
-    if context:
-        spans = F.transform(_unknown(F.coalesce(F.col(text_col), F.lit(""))), lambda s: as_span(s, _announced(context, s["before"], s["value"])))
+    if learns:
+        spans = F.transform(_unknown(F.coalesce(F.col(text_col), F.lit(""))), lambda s: as_span(s, _announced(s["before"], s["value"])))
         learned = F.array_sort(F.filter(spans, lambda s: s["kind"].isNotNull()))
-    return found.withColumns({"base": base, "learned": learned}).drop(*(f"_{k}" for k in KINDS))
+    return found.withColumns({"base": base, "learned": learned}).drop("_context", *(f"_{k}" for k in KINDS))
 
 
-def mask_personal_data(docs: DataFrame, context: dict[str, str], text_col: str = "text") -> DataFrame:
+def mask_personal_data(docs: DataFrame, context: DataFrame | None, text_col: str = "text") -> DataFrame:
     """The same rows and columns with ``<EMAIL>``, ``<IP>``, ``<CARD>`` or ``<PHONE>`` in place of each find."""
     def masked(text: Column, pattern: str, kind_of: Callable[[Column], Column]) -> Column:
         def put(piece: Column) -> Column:
@@ -186,7 +195,7 @@ def mask_personal_data(docs: DataFrame, context: dict[str, str], text_col: str =
     text = F.col(text_col)
     for kind in KINDS:
         docs = docs.withColumn(text_col, F.when(_worth(text, kind), masked(text, PATTERNS[kind], lambda p, k=kind: F.when(CHECKS[k](p["value"]), k))).otherwise(text))
-    if context:
-        known = masked(text, CANDIDATE, lambda p: _announced(context, F.right(p["gap"], F.lit(CONTEXT_CHARS)), p["value"]))
-        docs = docs.withColumn(text_col, F.when(text.rlike("[0-9@]"), known).otherwise(text))
+    if context is not None and not context.isEmpty():
+        known = masked(text, CANDIDATE, lambda p: _announced(F.right(p["gap"], F.lit(CONTEXT_CHARS)), p["value"]))
+        docs = _with_context(docs, context, text_col).withColumn(text_col, F.when(text.rlike("[0-9@]"), known).otherwise(text)).drop("_context")
     return docs

@@ -80,7 +80,7 @@ PRIVATE = [
 
 def test_fixed_patterns_equal_plain_regular_expressions(spark):
     docs = spark.createDataFrame(list(enumerate(PRIVATE)), "doc_id int, text string")
-    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.base] for r in pii.find_personal_data(docs, {}).collect()}
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.base] for r in pii.find_personal_data(docs, None).collect()}
     want = {i: [(k, m.start(), m.end()) for k, (p, ok) in PLAIN.items() for m in re.finditer(p, t or "") if ok(m[0])] for i, t in enumerate(PRIVATE)}
     assert got == want
 
@@ -90,13 +90,39 @@ def test_context_gives_away_further_numbers(spark):
     rows = [(i, f"Please call: +1 (555) 555-01{i:02} today") for i in range(12)] + [(50, "then call: (555) 555-0199 now, room 123 456 789")]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     context = pii.learn_context(docs)
-    assert context == {"call": "phone"}
+    assert [tuple(r) for r in context.collect()] == [("call", "phone")]
     found = {r.doc_id: r for r in pii.find_personal_data(docs, context).collect()}
     assert [(s.kind, rows[-1][1][s.start : s.end]) for s in found[50].learned] == [("phone", "(555) 555-0199")]
     masked = {r.doc_id: r.text for r in pii.mask_personal_data(docs, context).collect()}
     assert masked[50] == "then call: <PHONE> now, room 123 456 789" and masked[3] == "Please call: <PHONE> today"
 
 
+def test_context_is_followed_to_the_end(spark):
+    # Numbers made up for the test.  All words stand before the same ten known numbers or, further down
+    # the chain, before the ten numbers that the words above them announce; each adds one of its own.
+    seeds, texts, words = [f"+1 (555) 555-{i:04}" for i in range(10)], [], set()
+    letters = "abcdefghij"
+    for depth in range(6):
+        own = [f"(555) 55{depth}-1{i:03}" for i in range(10)]
+        for i in range(10):
+            word = f"chain{letters[depth]}{letters[i]}"
+            words.add(word)
+            texts.append("; ".join(f"{word}: {value}" for value in [*seeds, own[i]]))
+        seeds = own
+    for i in range(1000):
+        word = "many" + "".join(letters[int(c)] for c in f"{i:03}")
+        words.add(word)
+        texts.append("; ".join(f"{word}: +1 (555) 555-{k:04}" for k in range(10)))
+    texts.append("manyjjj: (555) 777-0001; other: (555) 777-0002")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    context = pii.learn_context(docs)
+    assert {r.pattern: r.announces for r in context.collect()} == dict.fromkeys(words, "phone")
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(docs, context).collect()}
+    assert masked.pop(len(texts) - 1) == "manyjjj: <PHONE>; other: (555) 777-0002"
+    assert len(masked) == len(texts) - 1 and not any(re.search("[0-9]", t) for t in masked.values())
+    assert pii.find_personal_data(docs, context).where("size(learned) > 0").count() == 61
+
+
 def test_stages_keep_the_columns_and_clean_documents(spark, small):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{small}/documents.parquet").withColumn("n_words", F.nullif(F.lit("extra"), F.lit("")))
