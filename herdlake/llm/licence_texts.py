@@ -1,4 +1,7 @@
-"""Wording of common licences, and one-line notices, by SPDX identifier."""
+"""Wording and names of common licences, by SPDX identifier.  Long texts are files in ``licences``."""
+
+import re
+from importlib.resources import files
 
 _MIT_GRANT = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -84,13 +87,54 @@ FULL_TEXTS = [
     ("Zlib", _ZLIB),
 ]
 
-#: (identifier, a line by which a text names its licence).
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+#: What follows the terms in some texts, and is often left out.
+_ADVICE = re.compile(r"\n[ \t]*(?:(?:appendix|addendum): )?how to (?:apply|use) th(?:e|is|ese) .*", re.IGNORECASE | re.DOTALL)
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA")
+#: Where the Free Software Foundation was or is found, as its texts were printed over the years.
+_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>",
 ]
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """(identifier, whole text) of the long licences in the forms they are spread in."""
+    found = set()
+    for file in files(__package__).joinpath("licences").iterdir():
+        text = file.read_text("utf-8")
+        for form in (text, _ADVICE.sub("", text)):
+            for moved in (form, *(_ADDRESS.sub(a, form) for a in _ADDRESSES)):
+                found |= {(file.name.removesuffix(".txt"), x) for x in (moved, moved.replace("https:", "http:"), re.sub("https?:", "https:", moved))}
+    return sorted(found)
+
+
+_GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License"}
+_GNU_VERSIONS = [("GPL", "1.0"), ("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_OTHERS = {
+    "MIT": ["MIT"], "ISC": ["ISC"], "0BSD": ["0BSD", "Zero-Clause BSD"], "Zlib": ["zlib"], "Unlicense": ["Unlicense"],
+    "BSD-2-Clause": ["BSD-2-Clause", "BSD 2-Clause", "2-Clause BSD", "Simplified BSD"],
+    "BSD-3-Clause": ["BSD-3-Clause", "BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"],
+    "Apache-2.0": ["Apache-2.0", "Apache 2.0", "Apache License 2.0", "Apache License, Version 2.0", "Apache License v2.0", "Apache Software License 2.0"],
+    "MPL-1.1": ["MPL-1.1", "MPL 1.1", "Mozilla Public License 1.1", "Mozilla Public License, Version 1.1", "Mozilla Public License, v. 1.1"],
+    "MPL-2.0": ["MPL-2.0", "MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0"],
+    "CC0-1.0": ["CC0-1.0", "CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0 1.0 Universal"],
+}
+
+
+def licence_names() -> list[tuple[str, str]]:
+    """(identifier, a name by which texts call the licence)."""
+    names = [(i, n + end) for i, written in _OTHERS.items() for n in written for end in ("", " License")]
+    for kind, version in _GNU_VERSIONS:
+        for v in {version, version.removesuffix(".0")}:
+            for name in (kind, f"GNU {kind}", f"GNU {_GNU[kind]}", _GNU[kind]):
+                for written in (f"{name} {v}", f"{name} v{v}", f"{name}v{v}", f"{name}, version {v}"):
+                    names.append((f"{kind}-{version}-only", written))
+                    names += [(f"{kind}-{version}-or-later", written + later) for later in (" or later", " or any later version", ", or (at your option) any later version")]
+        names += [(f"{kind}-{version}-{which}", f"{kind}-{version}-{which}") for which in ("only", "or-later")]
+    for kind, long in _CC.items():
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            written = [f"CC {kind} {v}", f"CC-{kind}-{v}", f"CC-{kind} {v}", f"Creative Commons {kind} {v}", f"Creative Commons {long} {v}", f"Creative Commons {long} {v} International"]
+            names += [(f"CC-{kind}-{v}", n + end) for n in written for end in ("", " License")]
+    return names

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from herdlake.llm import jobs, pii
 from herdlake.llm.licence_scan import scan_licences
-from herdlake.llm.licence_texts import FULL_TEXTS
+from herdlake.llm.licence_texts import FULL_TEXTS, long_texts
 from herdlake.llm.url_filter import host_reputation, judge_pages
 
 
@@ -54,6 +54,26 @@ def test_licences_are_known_in_any_layout(spark):
     assert got[103].notices == ["MIT"] and got[100].digest == got[101].digest
 
 
+def test_long_licences_and_notices_in_other_words(spark):
+    texts = long_texts()
+    rows = [(i, "Copyright 2020 A. Person\n\n" + text.replace("\n", "\r\n  ")) for i, (_, text) in enumerate(texts)]
+    lines = {
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "This project is licensed under the terms of the MIT license.": ["MIT"],
+        "The source code is made available under the Mozilla Public License, v. 2.0": ["MPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Released under the House Rules.": [],
+    }
+    notices = [(1000 + i, line) for i, line in enumerate(lines)]
+    further = spark.createDataFrame([("House", "Do as\nyou like."), ("None", None)], "licence string, text string")
+    docs = spark.createDataFrame(rows + notices + [(2000, "do as you like")], "doc_id int, text string")
+    got = {r.doc_id: r for r in scan_licences(docs, further=further).collect()}
+    assert len(got) == docs.count() and [got[i].licence for i, _ in rows] == [name for name, _ in texts]
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in texts}
+    assert [got[i].notices for i, _ in notices] == list(lines.values()) and got[2000].licence == "House"
+
+
 def luhn(digits):
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
