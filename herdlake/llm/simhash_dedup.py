@@ -66,7 +66,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             found = [fingerprint(t.as_py() or b"", shingle_words) for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=["id", "fp"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(mapped, "id long, fp long")
+    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    return picked.mapInArrow(mapped, f"id {picked.schema['id'].dataType.simpleString()}, fp long")
 
 
 def near_links(fps: DataFrame, max_bits: int = MAX_BITS, pairwise_list: int = PAIRWISE_LIST) -> DataFrame:

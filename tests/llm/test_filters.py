@@ -156,3 +156,16 @@ def test_stages_keep_the_columns_and_clean_documents(spark, small):
     assert stage(spark, docs.where("false"), small).count() == 0
     packed = pipeline.STAGES[-1][1](spark, kept, small)
     assert packed.select("doc_id").distinct().count() == kept.count()
+
+
+def test_documents_without_id_are_judged_like_others(spark, small):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    leak = spark.read.parquet(f"{small}/benchmark.parquet").where("size(split(text, ' ')) > 12").first().text
+    # Texts made up for the test.
+    texts = ["the herd went up to the high meadow before noon", "milk is weighed twice a day in the old barn", "a collar counts every minute of rumination"]
+    rows = [(7, texts[0]), (None, texts[0]), (3, texts[0].upper()), (None, texts[1]), (None, texts[1].upper()), (None, texts[2]), (None, "x " + leak), (9, "y " + leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = pipeline.keep_one_of_each_group(spark, docs.limit(6), small).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(3, texts[0]), (0, texts[1]), (0, texts[2])])
+    clean = pipeline.drop_benchmark_leaks(spark, docs, small).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in clean) == sorted((i or 0, t) for i, t in rows[:6])
