@@ -1,9 +1,9 @@
-"""Finding benchmark passages inside training documents by winnowed fingerprints.
+"""Finding benchmark passages inside training documents by hashes of word windows.
 
 Texts are reduced to words and every run of ``K_GRAM`` words is hashed.  Of the hashes in each
 window, winnowing keeps the smallest as the window's fingerprint, so two texts that share a whole
-window share its fingerprint.  Document windows whose fingerprint occurs in the benchmark are
-joined with the benchmark's, and each hit is extended to the whole window around it.
+window share its fingerprint.  Fingerprints rule out document windows that the benchmark cannot hold; the
+others are joined with the benchmark's by the hash of all their words, which decides every hit.
 """
 
 from __future__ import annotations
