@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.llm import (
-    decontamination, language_id, licence_scan, packing, pii, quality_classifier, quality_rules, simhash_dedup, substring_dedup, url_filter,
+    decontamination, language_id, licence_scan, packing, pii, quality_classifier, quality_rules, simhash_dedup, substring_dedup, tokenizer_alignment, url_filter,
+    web_archive,
 )
+from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
 
 #: Quality score from which a document counts as good.
@@ -104,3 +106,21 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are a licence text, and which name their licence in a line."""
     found = licence_scan.scan_licences(read_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "digest", "licence", F.array_join("notices", ",").alias("notices"))
+
+
+def archived_pages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every crawled page as its record in the WARC archives of the new ``folder`` tells: what was stored, and what refers to it."""
+    folder, pages = folder or fresh_dir(spark, "web-archives"), read_table(spark, root, "pages")
+    web_archive.write_archives(pages, folder)
+    page_id = pages.schema["page_id"].dataType
+    return web_archive.capture_index(spark, folder).select(
+        F.col("id").cast(page_id).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(page_id).alias("refers_to"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Where a byte-level BPE and a SentencePiece tokenizer end tokens together in every document.
+
+    ``folder`` holds ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model``, by default ``$TOKENIZER_DIR``.
+    """
+    ranks, pieces = (os.path.join(folder or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return tokenizer_alignment.align_tokenizers(read_table(spark, root, "documents"), ranks, pieces).withColumnRenamed("id", "doc_id")

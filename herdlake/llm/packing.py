@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -13,98 +12,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdlake.llm.textarrays import Block, blocks, row_sums, span_hashes
+from herdlake.llm.textarrays import blocks
+from herdlake.llm.wordwise import ByteLevelEncoder
 from herdlake.session import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces packed together; more groups, not larger ones, take in more documents.
 GROUP_PIECES = 50_000
-#: Slots in a worker's table of words already encoded, and token ids it may hold before it starts afresh.
-KNOWN_SLOTS = 1 << 21
-KNOWN_IDS = 1 << 24
-
-#: How the vocabulary's tokenizer splits text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPACE = 32
-ENDS_BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
-BEGINS_BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
-
-
-class WordwiseEncoder:
-    """Token ids of texts by a byte-level BPE vocabulary, merging each distinct word once.
-
-    A space before a word belongs to that word's tokens, so texts are cut there and the ids of the
-    words already seen are looked up.  A space inside a longer run of white space is no cut: both
-    sides of it may form one token.  Ids equal those of encoding the whole text.
-    """
-
-    def __init__(self, ranks_path: str):
-        import tiktoken
-
-        with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.spaced = np.zeros(max(ranks.values()) + 1, bool)
-        self.spaced[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys, self.at, self.size = np.zeros(KNOWN_SLOTS, np.uint64), np.zeros(KNOWN_SLOTS, np.int64), np.zeros(KNOWN_SLOTS, np.int64)
-        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-
-    def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the block's texts in order, and the bounds of each text in them."""
-        if self.used > KNOWN_IDS:
-            self._forget()
-        data = block.data
-        is_cut = data == SPACE
-        is_cut[1:] &= ~(ENDS_BLANK[data[:-1]] & np.append(BEGINS_BLANK[data[2:]], True))
-        last = block.bounds[1:][np.diff(block.bounds) > 1] - 1
-        is_cut[last] &= ~ENDS_BLANK[data[last - 1]]
-        is_cut[block.bounds[:-1][np.diff(block.bounds) > 0]] = True
-        cuts = np.flatnonzero(is_cut)
-        start, end = cuts, np.append(cuts[1:], len(data)) if len(cuts) else cuts
-        keys = span_hashes(data, start, end) | np.uint64(1)
-        slot = (keys >> np.uint64(40)).astype(np.int64) & (KNOWN_SLOTS - 1)
-        at, size = self.at[slot], self.size[slot]
-        missing = np.flatnonzero(self.keys[slot] != keys)
-        if len(missing):
-            _, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
-            chosen = missing[first]
-            new_at, new_size = self._encode(data, start[chosen], end[chosen])
-            at[missing], size[missing] = new_at[back], new_size[back]
-            self.keys[slot[chosen]], self.at[slot[chosen]], self.size[slot[chosen]] = keys[chosen], new_at, new_size
-        before = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(at - before[:-1], size) + np.arange(before[-1])]
-        return ids, before[np.searchsorted(start, block.bounds)]
-
-    def _encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode new words and return where their ids lie; plain words go through the library in one text."""
-        plain = (data[start] == SPACE) & (end - start > 1) & ~ENDS_BLANK[data[end - 1]] & (row_sums(data == SPACE, np.stack((start, end), 1)) == 1)
-        raw = data.tobytes()
-        joined = b"".join([raw[a:b] for a, b in zip(start[plain].tolist(), end[plain].tolist())]).decode("utf-8")
-        ids = np.array(self.encoding.encode_ordinary(joined), np.uint32)
-        at, size = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
-        begins = np.flatnonzero(self.spaced[ids])
-        at[plain], size[plain] = begins, np.diff(np.append(begins, len(ids)))
-        parts, total = [ids], len(ids)
-        for i in np.flatnonzero(~plain):
-            own = np.array(self.encoding.encode_ordinary(raw[start[i] : end[i]].decode("utf-8")), np.uint32)
-            at[i], size[i] = total, len(own)
-            parts.append(own)
-            total += len(own)
-        while self.used + total > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[self.used : self.used + total] = np.concatenate(parts)
-        at += self.used
-        self.used += total
-        return at, size
+#: Strings that the vocabulary reads as one token of their own, and its id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 @cache
-def _encoder(ranks_path: str) -> WordwiseEncoder:
-    return WordwiseEncoder(ranks_path)
+def _encoder(ranks_path: str) -> ByteLevelEncoder:
+    return ByteLevelEncoder(ranks_path, SPECIAL_TOKENS)
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,5 +106,5 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TO
         columns = [*(table.column(c) for c in names[:-2]), pa.array(sequence, pa.int64()), pa.array(offsets, pa.int64())]
         yield from pa.table(columns, names=names).to_batches()
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(packed, pieces.schema.add("sequence_id", "long").add("offset", "long"))

@@ -17,7 +17,11 @@ BASE = 0x9E3779B97F4A7C15
 ANY_BUT_SPACE = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
-_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+#: The prime of the second sum in a span's hash, and its base.
+PRIME = (1 << 31) - 1
+PRIME_BASE = 1_220_703_125
+
+_powers = tuple(np.ones(1, np.uint64) for _ in range(4))
 
 
 class Block(NamedTuple):
@@ -73,15 +77,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of values[start:end] for each span; equal spans hash alike anywhere."""
+def _below_prime(x: np.ndarray) -> np.ndarray:
+    """Values below 2**62 brought below 2**32, equal modulo ``PRIME``."""
+    return (x & np.uint64(PRIME)) + (x >> np.uint64(31))
+
+
+def _more_powers(size: int) -> None:
     global _powers
+    powers = [np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(size, base, np.uint64)))) for base in (BASE, pow(BASE, -1, 1 << 64))]
+    for base in (PRIME_BASE, pow(PRIME_BASE, -1, PRIME)):
+        part = np.ones(1, np.uint64)
+        while len(part) <= size:
+            part = np.concatenate((part, part * np.uint64(pow(base, len(part), PRIME)) % np.uint64(PRIME)))
+        powers.append(part)
+    _powers = tuple(powers)
+
+
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of values[start:end] for each span; equal spans hash alike anywhere.
+
+    It mixes two sums of powers, one modulo 2**64 and one modulo a prime: for the first alone there
+    are texts of two letters that hash alike whatever the base.
+    """
     if len(_powers[0]) < len(values):
-        size = max(len(values), 2 * BLOCK_BYTES)
-        _powers = tuple(np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(size, base, np.uint64)))) for base in (BASE, pow(BASE, -1, 1 << 64)))
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _powers[0][: len(values)], out=total[1:])
-    return mix((total[end] - total[start]) * _powers[1][start])
+        _more_powers(max(len(values), 2 * BLOCK_BYTES))
+    n = len(values)
+    values = values.astype(np.uint64) + np.uint64(1)
+    total, rest = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.uint64)
+    np.cumsum(values * _powers[0][:n], out=total[1:])
+    small = values if not n or values.max() <= PRIME else values % np.uint64(PRIME)
+    np.cumsum(_below_prime(small * _powers[2][:n]), out=rest[1:])
+    second = (rest[end] - rest[start]) % np.uint64(PRIME) * _powers[3][start] % np.uint64(PRIME)
+    return mix((total[end] - total[start]) * _powers[1][start] + mix(second))
 
 
 def word_hashes(block: Block, words: Words) -> np.ndarray:

@@ -126,8 +126,8 @@ def test_packed_pieces_hold_all_tokens_in_order(spark, small):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [r.text for r in read_table(spark, small, "documents").collect()] + ODD + ["a  b\n\n c \t", " x ", "’tis «so» \u3000 ok", "<|endoftext|>"]
+    texts = [r.text for r in read_table(spark, small, "documents").collect()] + ODD + ["a  b\n\n c \t", " x ", "’tis «so» \u3000 ok"]
+    texts += ["<|endoftext|>", "<|endoftext|> a", "a <|endoftext|> b", "a b <|endoftext|>", "word " * 3000 + " <|endoftext|>\n<|endoftext|>x"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     rows = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     by_doc, by_sequence = {}, {}
