@@ -26,12 +26,8 @@ MEASURES = (
 
 _INTEGER = "^[+-]?[0-9]+\\z"
 _DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
-_CSV_OPTIONS = {
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_wrong_width",
-}
+#: Separators from which a line is looked at before it is parsed: far wider lines would end the job.
+_LOOK_FROM = 10_000
 
 
 def parse_ddl(ddl: str) -> list[tuple[str, str]]:
@@ -65,6 +61,19 @@ def _cell_ok(cell: Column, kind: str) -> Column:
     return cell.try_cast(kind).isNotNull()
 
 
+def split_cells(text: Column, n: int, sep: str = ",") -> Column:
+    """The cells of one CSV line as a struct c0, c1, ...; NULL unless there are exactly ``n``.
+
+    A cell in double quotes may hold separators and line breaks, and quotes written twice.
+    """
+    cell = f'(?:"[^"]*+(?:""[^"]*+)*+"[^"{sep}]*+|[^"{sep}][^{sep}]*+|)'
+    too_wide = (F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit(""))) >= _LOOK_FROM) & ~text.rlike(f"^(?:{cell}{sep}){{{n - 1}}}{cell}\\z")
+    options = {"sep": sep, "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "columnNameOfCorruptRecord": "_wrong_width"}
+    parsed = F.from_csv(text, ", ".join(f"c{i} STRING" for i in range(n)) + ", _wrong_width STRING", options)
+    # As the argument of a function the parsed line is one value; written out twice it would be parsed twice.
+    return F.transform(F.array(F.when(~too_wide, parsed)), lambda p: F.when(p["_wrong_width"].isNull(), p))[0]
+
+
 def decode_reading(text, ddl: str = READING_DDL, trim: str = " ") -> Column:
     """Decode a CSV payload by position against ``ddl``.
 
@@ -76,12 +85,11 @@ def decode_reading(text, ddl: str = READING_DDL, trim: str = " ") -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     fields = parse_ddl(ddl)
-    staging = ", ".join(f"c{i} STRING" for i in range(len(fields))) + ", _wrong_width STRING"
     missing = text.isNull() | (F.length(text) == 0)
 
     def read(parsed: Column) -> Column:
         cells = [F.btrim(parsed[f"c{i}"], F.lit(trim)) for i in range(len(fields))]
-        ok = ~missing & parsed["_wrong_width"].isNull()
+        ok = ~missing & parsed.isNotNull()
         for cell, (_, kind) in zip(cells, fields):
             if kind != "STRING":
                 ok = ok & F.coalesce(_cell_ok(cell, kind), F.lit(False))
@@ -96,7 +104,7 @@ def decode_reading(text, ddl: str = READING_DDL, trim: str = " ") -> Column:
                         F.when(~missing & ~ok, text).alias("bad_payload"))
 
     # As the argument of a function a parsed line is one value; written out in every cell it would be parsed for each.
-    return F.transform(F.transform(F.array(F.from_csv(text, staging, _CSV_OPTIONS)), read), judge)[0]
+    return F.transform(F.transform(F.array(split_cells(text, len(fields))), read), judge)[0]
 
 
 def strict_json(text) -> Column:

@@ -25,6 +25,8 @@ from herdlake.operators.documents import element_of_event
 
 #: Shares into which the events of one container are dealt before its history is cut.
 PUSH_SHARES = 64
+#: A segment of a history covers so many consecutive arrival numbers.
+SEGMENT_SPAN = 1 << 16
 DOC_COLUMNS = ("_id", "metadata", "events", "posted", "captured_at")
 
 
@@ -225,43 +227,53 @@ TIME_DESC = [("eventTimestamp", False), ("event", False), ("exitcode", False), (
 SEVERITY_THEN_TIME = [("severity", True), ("eventTimestamp", False), ("event", True), ("exitcode", True)]
 
 
-def foldable(docs: DataFrame) -> DataFrame:
-    """The collection in the form that changes are folded into.
+def _collected(rows: DataFrame) -> DataFrame:
+    """Segments of histories from rows with ``_id``, ``seq``, ``element`` and ``metadata``; rows repeated within a segment count once."""
+    return rows.groupBy("_id", F.floor(F.col("seq") / SEGMENT_SPAN).cast("bigint").alias("segment")).agg(
+        F.array_sort(F.collect_set(F.struct("seq", "element"))).alias("elements"), F.min(F.struct("seq", "metadata")).alias("first"))
 
-    ``pushed`` keeps the seq of every element that a change added, and
-    ``created`` that of the event which a new document's metadata come from.  So
-    late and repeated changes find their place in whatever fold they arrive.
+
+def _alarm_rows(events: DataFrame) -> DataFrame:
+    return events.where("additionalData.id IS NOT NULL").select(
+        F.col("additionalData.id").alias("_id"), "seq", element_of_event().alias("element"), F.col("additionalData").alias("metadata"))
+
+
+def history_segments(events: DataFrame) -> DataFrame:
+    """Alarms as segments of their containers' histories.
+
+    A segment holds what a container sent within ``SEGMENT_SPAN`` arrival numbers, so however many
+    alarms a container sends, its segments stay small and are built and stored by many tasks.  Each has
+    ``_id``, ``segment``, the ``elements`` in order of seq, and in ``first`` the metadata of its first alarm.
     """
-    element = "struct<event:string,exitcode:string,severity:string,eventTimestamp:string>"
-    metadata = docs.schema["metadata"].dataType.simpleString()
-    return docs.select(*DOC_COLUMNS, F.array().cast(f"array<struct<seq:bigint,element:{element}>>").alias("pushed"),
-                       F.lit(None).cast(f"struct<seq:bigint,metadata:{metadata}>").alias("created"))
+    return _collected(_alarm_rows(events))
+
 
+def merge_segments(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Stored segments with more alarms in them; those already there, and their order of arrival, change nothing."""
+    kept = stored.select("_id", "first", F.inline("elements")).select("_id", "seq", "element", F.when(F.col("seq") == F.col("first.seq"), F.col("first.metadata")).alias("metadata"))
+    return _collected(kept.unionByName(_alarm_rows(events)))
 
-def fold_changes(folded: DataFrame, events: DataFrame) -> DataFrame:
-    """Fold alarm events into a ``foldable`` collection; each seq counts once, in any order and number of folds."""
-    new = _changes(events).groupBy(F.col("_key").alias("_id")).agg(
-        F.collect_list(F.struct("seq", "element")).alias("_new"), F.min(F.struct("seq", F.col("additionalData").alias("metadata"))).alias("_first"))
-    merged = folded.withColumn("_stored", F.lit(True)).join(new, "_id", "full_outer")
-    pushed = F.when(F.col("_new").isNull(), F.col("pushed")).otherwise(F.array_sort(F.array_distinct(_append(F.col("pushed"), F.col("_new")))))
-    is_new = F.col("_stored").isNull() | F.col("created").isNotNull()
-    return merged.select(*DOC_COLUMNS, pushed.alias("pushed"), F.when(is_new, F.least("created", "_first")).alias("created"))
 
+def with_histories(docs: DataFrame, segments: DataFrame) -> DataFrame:
+    """Documents with the elements of all their segments after the stored ones.
 
-def folded_documents(folded: DataFrame) -> DataFrame:
-    """The documents of a ``foldable`` collection, with every change folded into it so far."""
-    grown = _append(F.col("events"), F.transform("pushed", lambda p: p["element"]))
-    return folded.select("_id", F.coalesce("created.metadata", "metadata").alias("metadata"),
-                         F.when(F.size("pushed") > 0, grown).otherwise(F.col("events")).alias("events"), "posted", "captured_at")
+    A container without a document gets one, with the metadata of its first alarm.
+    """
+    whole = segments.groupBy("_id").agg(F.array_sort(F.collect_list(F.struct("segment", "elements"))).alias("_segments"), F.min("first").alias("_first"))
+    merged = docs.withColumn("_stored", F.lit(True)).join(whole, "_id", "full_outer")
+    new = F.transform(F.flatten(F.transform("_segments", lambda s: s["elements"])), lambda p: p["element"])
+    return merged.select(
+        "_id", F.when(F.col("_stored"), F.col("metadata")).otherwise(F.col("_first.metadata")).alias("metadata"),
+        F.when(F.col("_segments").isNull(), F.col("events")).otherwise(_append(F.col("events"), new)).alias("events"), "posted", "captured_at")
 
 
 def upsert_history(docs: DataFrame, events: DataFrame) -> DataFrame:
     """Fold events into one document per container and merge with the stored collection.
 
     Known containers get their new elements appended in seq order; unknown
-    ones become new documents whose metadata is their first event's record.
+    ones become new documents whose metadata are their first event's record.
     """
-    return folded_documents(fold_changes(foldable(docs), events))
+    return with_histories(docs, history_segments(events))
 
 
 def delete_first(docs: DataFrame, predicate: Column) -> DataFrame:
@@ -312,3 +324,16 @@ def change_summary(before: DataFrame, after: DataFrame) -> DataFrame:
         F.count_if(F.col("_b").isNotNull() & F.col("_a").isNotNull() & ~same).alias("modified"),
         F.count_if(F.col("_a").isNull()).alias("deleted"),
         F.count_if(F.col("_b").isNotNull() & F.col("_a").isNotNull() & same).alias("unchanged"))
+
+
+def upsert_purge_summary(docs: DataFrame, events: DataFrame, as_of: str, max_age_s: int) -> DataFrame:
+    """The ``change_summary`` of an upsert of alarms followed by an expiry purge, without building a history.
+
+    An alarm always lengthens its document's history, and a new document is never posted nor expired.
+    """
+    touched = events.where("additionalData.id IS NOT NULL").select(F.col("additionalData.id").alias("_id")).distinct().withColumn("_touched", F.lit(True))
+    stored = docs.select("_id", F.coalesce(expired(as_of, max_age_s), F.lit(False)).alias("_expired"))
+    joined, known = stored.join(touched, "_id", "full_outer"), F.col("_expired").isNotNull()
+    return joined.agg(
+        F.count_if(~known).alias("inserted"), F.count_if(known & ~F.col("_expired") & F.col("_touched").isNotNull()).alias("modified"),
+        F.count_if(known & F.col("_expired")).alias("deleted"), F.count_if(known & ~F.col("_expired") & F.col("_touched").isNull()).alias("unchanged"))

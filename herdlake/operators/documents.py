@@ -80,8 +80,13 @@ def explode_history(docs: DataFrame) -> DataFrame:
 
 
 def dedup_history(docs: DataFrame) -> DataFrame:
-    """Histories without repeated elements, first occurrences kept in order."""
-    kept = F.array_distinct("events")
+    """Histories without repeated elements, first occurrences kept in order.
+
+    Elements are compared as text, which Spark does by hashing; records it would compare pair by pair.
+    """
+    texts = F.array_distinct(F.transform("events", lambda e: F.to_json(e, {"ignoreNullFields": "false"})))
+    read = F.transform(texts, lambda t: F.from_json(t, docs.schema["events"].dataType.elementType))
+    kept = F.when(F.size(texts) < F.size("events"), read).otherwise(F.col("events"))
     removed = F.when(F.col("events").isNull(), F.lit(0)).otherwise(F.size("events") - F.size(kept))
     return docs.select("_id", kept.alias("events"), removed.cast("int").alias("n_removed"))
 

@@ -34,15 +34,14 @@ def rumination_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
                       F.col("_q")[2].alias("p90"))
 
 
-def heavy_hitters(df: DataFrame, key: str, top: int = 20, min_share: float = 0.01) -> DataFrame:
-    """Keys with the largest counts: at most ``top`` rows, each holding >= ``min_share`` of all rows.
+def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
+    """All keys that hold at least ``min_share`` of the rows, with their counts; never more than ``1 / min_share``.
 
     Counts are exact, which satisfies any approximate-count bound.  The
     per-key count aggregates on the map side, so a key holding a third of
-    the rows is summed in every task before the shuffle.
+    the rows is summed in every task before the shuffle; the total is the sum
+    of the same counts, so the rows are read once.
     """
-    total = df.count()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_count"))
-    result = (counts.where(F.col("approx_count") >= F.lit(min_share * total))
-              .orderBy(F.col("approx_count").desc(), F.col(key)).limit(top))
-    return result
+    total = counts.agg(F.sum("approx_count"))
+    return counts.where(F.col("approx_count") >= F.lit(min_share) * total.scalar())

@@ -60,13 +60,15 @@ def offset_audit(log: DataFrame, late_after_s: int = 3600, bucket_size: int = 10
                       F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"))
 
 
-def with_format(log: DataFrame) -> DataFrame:
-    read = log.withColumn("_text", utf8_text("value")).withColumn("_json", strict_json("_text"))
-    return read.withColumn("format", payload_format("_text", F.col("_json"))).drop("_text", "_json")
+def _with_json(log: DataFrame) -> DataFrame:
+    """Add the payload as ``_text`` and, if it is JSON, as ``_json``; of a key given twice the last value counts."""
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return log.withColumn("_text", utf8_text("value")).withColumn("_json", strict_json("_text"))
 
 
-def format_counts(log: DataFrame) -> DataFrame:
-    return with_format(log).groupBy("topic", "format").agg(F.count(F.lit(1)).alias("n"))
+def with_format(log: DataFrame) -> DataFrame:
+    read = _with_json(log)
+    return read.withColumn("format", payload_format("_text", F.col("_json"))).drop("_text", "_json")
 
 
 def route_by_format(log: DataFrame, target: str) -> None:
@@ -77,7 +79,7 @@ def route_by_format(log: DataFrame, target: str) -> None:
 def validate_alarms(log: DataFrame) -> DataFrame:
     """Alarm messages checked as JSON; the container id and event extracted from valid ones."""
     msgs = log.where(F.col("topic") == F.lit(ALARM_TOPIC)).dropDuplicates(["partition", "offset"])
-    msgs = msgs.withColumn("_text", utf8_text("value")).withColumn("_json", strict_json("_text"))
+    msgs = _with_json(msgs)
     text, parsed = F.col("_text"), F.col("_json")
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     data = F.variant_get(parsed, "$.additionalData", "variant")

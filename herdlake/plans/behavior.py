@@ -35,8 +35,10 @@ _DISTINCT_SQL = "(SELECT DISTINCT ON (src_file, line_no) * FROM behavior_daily)"
 
 
 def behavior_file_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Behavior rows with copies from twice-delivered files removed."""
-    return B.distinct_readings(_readings(spark, root))
+    """Behavior rows with copies from twice-delivered files removed; how many goes to the log."""
+    rows = _readings(spark, root)
+    LOG.info("repeated rows of files: %s", dedup_report(rows))
+    return B.distinct_readings(rows)
 
 
 def dedup_report(df: DataFrame) -> dict:
@@ -203,12 +205,11 @@ def herd_file_publish(spark: SparkSession, root: str, target: str | None = None,
                       options: dict | None = None, topic: str = "herd.behavior") -> DataFrame:
     """Each file's rows numbered in line order and encoded as behavior-topic messages.
 
-    With ``target`` (or ``fmt="kafka"``) every value is published in bulk as
-    one message without a key.
+    Every value is published in bulk as one message without a key, to a live topic
+    (``fmt="kafka"``) or to the topic-shaped table ``target``.
     """
     lines = B.file_publish_lines(_readings(spark, root))
-    if target is not None or fmt == "kafka":
-        publish(as_messages(lines, "value", topic), target, fmt, options)
+    publish(as_messages(lines, "value", topic), target or fresh_dir(spark, "herd_file_publish"), fmt, options)
     return lines
 
 
@@ -248,8 +249,8 @@ BEHAVIOR_L2_NORMALIZE_SQL = ("SELECT src_file, line_no, " + ", ".join(
 
 
 def behavior_standard_scale(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Each complete row in standard units of the fitted per-measure mean and deviation."""
-    return learning.standard_scale(_readings(spark, root), model_path)
+    """Each complete row in standard units of the fitted per-measure mean and deviation, which are stored at ``model_path``."""
+    return learning.standard_scale(_readings(spark, root), model_path or fresh_dir(spark, "behavior_scale"))
 
 
 def behavior_kmeans_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -112,8 +112,9 @@ def alarm_docs_encode_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alarm_doc_insert_absent(spark: SparkSession, root: str) -> DataFrame:
-    """The collection plus a new document for every container not yet stored."""
-    collection, _ = C.insert_absent(_docs(spark, root), _events(spark, root))
+    """The collection plus a new document for every container not yet stored; how many were refused goes to the log."""
+    collection, candidates = C.insert_absent(_docs(spark, root), _events(spark, root))
+    LOG.info("insert of absent documents: %s", C.insert_report(candidates))
     return collection
 
 
@@ -125,9 +126,15 @@ WHERE additionalData IS NOT NULL AND id IS NOT NULL AND id NOT IN (SELECT _id FR
 GROUP BY id"""
 
 
-def alarm_history_push(spark: SparkSession, root: str) -> DataFrame:
-    """Each alarm appended to the first document whose container name matches."""
-    return C.push_alarms(_docs(spark, root), _events(spark, root)).select("_id", "events")
+def alarm_history_push(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Each alarm appended to the first document whose container name matches, written as the next table version under ``target``.
+
+    How many documents were modified and how many alarms matched none goes to the log.
+    """
+    report = Observation()
+    pushed = write_next_version(C.push_alarms(_docs(spark, root), _events(spark, root), report), target or fresh_dir(spark, "alarm_docs_pushed"))
+    LOG.info("alarm history push: %s", report.get)
+    return pushed.select("_id", "events")
 
 
 ALARM_HISTORY_PUSH_SQL = f"""WITH ch AS (SELECT additionalData.container AS c, list({_ELEM} ORDER BY seq) AS new
@@ -233,8 +240,11 @@ WHERE (posted = false AND captured_at < TIMESTAMPTZ '2024-05-31 00:00:00+00' - I
 
 
 def alarm_doc_delete_first(spark: SparkSession, root: str) -> DataFrame:
-    """The collection without the smallest-id document whose metadata event is 'die'."""
-    return C.delete_first(_docs(spark, root), F.col("metadata.event") == F.lit("die"))
+    """The collection without the smallest-id document whose metadata event is 'die'; whether there was one goes to the log."""
+    docs = _docs(spark, root)
+    kept = C.delete_first(docs, F.col("metadata.event") == F.lit("die"))
+    LOG.info("delete first: %s", C.delete_first_report(docs, kept))
+    return kept
 
 
 ALARM_DOC_DELETE_FIRST_SQL = """SELECT * FROM alarm_docs WHERE _id IS DISTINCT FROM
@@ -267,9 +277,7 @@ ALARM_DOC_DELETE_ALL_SQL = "SELECT count(*)::BIGINT AS deleted, 0::BIGINT AS rem
 
 def alarm_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Inserted, modified, deleted and unchanged counts after the upsert and the expiry purge."""
-    docs = _docs(spark, root)
-    after, _ = C.purge_expired(C.upsert_history(docs, _events(spark, root)), PURGE_AS_OF, PURGE_MAX_AGE_S)
-    return C.change_summary(docs, after)
+    return C.upsert_purge_summary(_docs(spark, root), _events(spark, root), PURGE_AS_OF, PURGE_MAX_AGE_S)
 
 
 def alarm_unposted_export(spark: SparkSession, root: str, predicate: Column | None = None, keep: list[str] | None = None,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdlake.session import fresh_dir
 from herdlake.sources.files import read_classification_files, read_text_table, write_table
 
 
@@ -11,15 +12,12 @@ def load_classification_files(spark: SparkSession, folder: str, target: str | No
                               quarantine: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined lines of the classification files under ``folder``.
 
-    With ``target`` / ``quarantine`` the typed table and the rejected lines
-    (file, position, text, reason) are written as parquet tables.
+    Both are written as parquet tables, the rejected lines with their file, position, text and reason.
     """
-    good, bad = read_classification_files(spark, folder)
-    if target is not None:
-        write_table(good, target)
-    if quarantine is not None:
-        write_table(bad, quarantine)
-    return good, bad
+    target, quarantine = target or fresh_dir(spark, "classification"), quarantine or fresh_dir(spark, "rejected_lines")
+    for rows, path in zip(read_classification_files(spark, folder), (target, quarantine)):
+        write_table(rows, path)
+    return spark.read.parquet(target), spark.read.parquet(quarantine)
 
 
 def read_summary_text(spark: SparkSession, folder: str, line_breaks: bool = True) -> DataFrame:

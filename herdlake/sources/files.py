@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from herdlake.functions.payloads import MEASURES, parse_ddl
+from herdlake.functions.payloads import MEASURES, parse_ddl, split_cells
 
 # The eleven fields of a classification file line, in file order.
 CLASSIFICATION_DDL = (
@@ -53,12 +53,9 @@ def read_classification_files(spark: SparkSession, folder: str, ddl: str = CLASS
     its file, position, text and reason.  Empty cells read as NULL.
     """
     fields = parse_ddl(ddl)
-    staging = ", ".join(f"c{i} STRING" for i in range(len(fields))) + ", _wrong_width STRING"
-    opts = {"sep": sep, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_wrong_width"}
     lines = file_lines(spark, folder, glob, depth).where(F.col("line") > 1)
     parsed = lines.select("src_file", (F.col("line") - 1).cast("bigint").alias("pos"), "value",
-                          F.from_csv("value", staging, opts).alias("p"))
+                          split_cells(F.col("value"), len(fields), sep).alias("p"))
     type_ok = F.lit(True)
     values = []
     for i, (name, kind) in enumerate(fields):
@@ -68,7 +65,7 @@ def read_classification_files(spark: SparkSession, folder: str, ddl: str = CLASS
         else:
             type_ok = type_ok & (cell.isNull() | cell.rlike(_DECIMAL))
             values.append(cell.try_cast(kind).alias(name))
-    width_ok = F.col("p._wrong_width").isNull() & (F.length("value") > 0)
+    width_ok = F.col("p").isNotNull() & (F.length("value") > 0)
     reason = F.when(~width_ok, F.lit("wrong_width")).when(~type_ok, F.lit("not_numeric"))
     checked = parsed.select("src_file", "pos", "value", reason.alias("reason"), *values)
     good = checked.where(F.col("reason").isNull()).drop("value", "reason")

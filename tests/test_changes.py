@@ -1,6 +1,7 @@
 """Bulk document changes against one-at-a-time Python versions, on invented documents."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -150,14 +151,30 @@ def test_any_field_can_be_set(spark):
     assert report.get == {"modified": 2, "unmatched": 1}
 
 
-def test_folds_in_any_order_and_number_give_one_result(spark):
+def test_folds_in_any_order_and_number_give_one_result(spark, monkeypatch):
     log = events(spark)
     want = C.upsert_history(docs(spark), log)
-    folded = C.foldable(docs(spark))
+    monkeypatch.setattr(C, "SEGMENT_SPAN", 4)
+    segments = C.history_segments(log.where("seq % 3 = 1"))
     for part in ("seq % 3 = 2", "seq % 3 = 0 OR seq > 25", "seq < 20"):
-        folded = C.fold_changes(folded, log.where(part))
-    folded = C.fold_changes(C.fold_changes(folded, log), log.limit(0))
-    assert same(C.folded_documents(folded), want)
+        segments = C.merge_segments(segments, log.where(part))
+    segments = C.merge_segments(C.merge_segments(segments, log), log.limit(0))
+    assert segments.agg(F.max(F.size("elements"))).first()[0] <= 4
+    assert same(C.with_histories(docs(spark), segments), want)
+
+
+def test_a_busy_container_is_spread_and_costs_grow_in_proportion(spark):
+    """Twenty times the alarms of one container: a fold that compared them pair by pair would take 400 times as long."""
+    def seconds(n):
+        log = spark.range(n).select(F.col("id").alias("seq"), F.struct(F.lit("die").alias("event"), F.lit("c").alias("container"), F.lit("i").alias("image"), F.lit("0").alias("exitCode"),
+                                    F.lit("hot").alias("id"), F.lit("x").alias("imageId")).alias("additionalData"), F.lit("Info").alias("severity"), F.col("id").cast("string").alias("eventTimestamp"))
+        begin = time.perf_counter()
+        assert C.upsert_history(docs(spark), log.unionByName(log)).where("_id = 'hot'").select(F.size("events")).first()[0] == n
+        assert C.history_segments(log).count() == -(-n // C.SEGMENT_SPAN)
+        return time.perf_counter() - begin
+
+    seconds(1000)
+    assert seconds(200_000) < 20 * max(1.0, seconds(10_000))
 
 
 def test_deletes_and_null_predicates(spark):
@@ -178,6 +195,7 @@ def test_change_summary_counts(spark):
     after, _ = C.purge_expired(C.upsert_history(before, events(spark)), "2024-05-31T00:00:00Z", 604800)
     row = C.change_summary(before, after).first()
     assert (row["inserted"], row["modified"], row["deleted"], row["unchanged"]) == (1, 1, 2, 1)
+    assert C.upsert_purge_summary(before, events(spark), "2024-05-31T00:00:00Z", 604800).first() == row
 
 
 def test_history_reads(spark):

@@ -4,8 +4,9 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from herdlake.operators import learning
+from herdlake.operators import learning, sketches
 from herdlake.plans import alarms, behavior, summary
 from tests.conftest import data_root, duck
 
@@ -45,11 +46,15 @@ def test_heavy_containers_within_bound(spark):
            WHERE additionalData IS NOT NULL AND additionalData.id IS NOT NULL GROUP BY 1""").fetchall())
     n = sum(counts.values())
     got = {r["id"]: r["approx_count"] for r in alarms.alarm_heavy_containers_approx(spark, folder).collect()}
-    assert len(got) <= 20
     assert all(k in got for k, c in counts.items() if c > 0.02 * n)
     assert all(counts[k] >= 0.01 * n and abs(counts[k] - c) <= 0.005 * n for k, c in got.items())
 
 
+def test_no_heavy_container_is_left_out(spark):
+    rows = spark.range(3000).select((F.col("id") % 30).alias("k")).unionByName(spark.range(200).select((F.col("id") + 100).alias("k")))
+    assert sorted(tuple(r) for r in sketches.heavy_hitters(rows, "k").collect()) == [(k, 100) for k in range(30)]
+
+
 def test_kmeans_matches_direct_lloyd(spark):
     folder = os.path.join(data_root(), "sf0.001")
     t = pq.read_table(os.path.join(folder, "behavior_daily.parquet")).to_pandas()

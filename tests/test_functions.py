@@ -113,3 +113,20 @@ def test_decimal_text(spark, value, text):
 
 def test_utf8_text_replaces_invalid_bytes(spark):
     assert one(spark, utf8_text, bytearray(b"a\xffb"), "v BINARY") == "a�b"
+
+
+#: Made up for the test: cells and lines that a naive reader splits or ends wrongly.
+ODD_TAGS = ['say "hi" x', 'a",', '"', '\\"', "a\\b", "two\nlines", ", ,", "," * 30_000, "é\u00a0"]
+
+
+def test_odd_tags_survive_encoding_and_decoding(spark):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TAGS)], "i int, tag string")
+    line = F.concat(F.lit("7,20240301,"), csv_cell("tag"), F.lit(",1,2,3,4,5,6,7,8,9"))
+    got = {r.i: (r.r.status, r.r.animal) for r in df.select("i", decode_reading(line).alias("r")).collect()}
+    assert got == {i: ("ok", t) for i, t in enumerate(ODD_TAGS)}
+
+
+def test_very_wide_payloads_are_malformed(spark):
+    texts = ["," * 25_000, '7,20240301,x"' + "," * 30_000 + '",1,2,3,4,5,6,7,8,9', '"' * 30_001]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.s for r in df.select(decode_reading("t")["status"].alias("s")).collect()] == ["malformed"] * 3

@@ -6,17 +6,21 @@ import io
 import json
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from herdlake.functions.payloads import strict_json
 from herdlake.functions.text import decimal_text, tag_is_valid
 from herdlake.operators import changes as C
+from herdlake.operators import learning
 from herdlake.operators import summary as S
 from herdlake.operators.nested import rows_as_json
 from herdlake.plans import alarms, behavior, documents, summary, topic
+from herdlake.plans.files import load_classification_files
 from herdlake.sources.files import read_classification_files
 from herdlake.sources.tables import read_table
+from herdlake.sources.topic import TOPIC_DDL
 from herdlake.sources.versions import list_versions, read_version
 from tests.conftest import data_root, same_rows
 
@@ -162,3 +166,35 @@ def test_documents_written_as_json_parse_back(spark, small):
         since_epoch = dt.datetime.fromisoformat(got["captured_at"]) - dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
         got["captured_at"] = since_epoch // dt.timedelta(microseconds=1)
         assert got == docs[r["_id"]]
+
+
+def test_jobs_leave_their_outputs_and_reports(spark, scratch, caplog):
+    caplog.set_level("INFO")
+    root, at = os.path.join(data_root(), "sf0.001"), lambda name: os.path.join(scratch, name)
+    topic.topic_json_validate(spark, root, at("invalid"))
+    assert set(spark.read.parquet(at("invalid")).columns) == {"partition", "offset", "error", "payload"}
+    for _ in range(2):
+        topic.behavior_table_upsert(spark, root, at("behavior"))
+        documents.alarm_history_push(spark, root, at("pushed"))
+    assert list_versions(spark, at("behavior")) == list_versions(spark, at("pushed")) == [1, 2]
+    behavior.behavior_standard_scale(spark, root, at("scale"))
+    assert learning.StandardScale.load(spark, at("scale")).n > 0
+    summary.health_lameness_classifier(spark, root, at("lameness"))
+    assert PipelineModel.load(at("lameness")).stages
+    for job in (documents.alarm_doc_insert_absent, documents.alarm_doc_delete_first, behavior.behavior_file_dedup):
+        job(spark, root)
+    for line in ("insert of absent documents: {'inserted'", "alarm history push: {'modified'", "delete first: 1 document deleted", "repeated rows of files: {'rows'"):
+        assert line in caplog.text
+
+
+def test_repeated_json_keys_and_wide_lines(spark, scratch):
+    messages = [('{"additionalData": {"id": "old"}, "additionalData": {"id": "a", "event": "die"}}', 1), ('{"a": 1, "a": 2}', 2)]
+    log = spark.createDataFrame([(None, v.encode(), "herd.alarms", 0, i, None, 0) for v, i in messages], TOPIC_DDL)
+    log.write.parquet(f"{scratch}/herd_topic.parquet")
+    assert {r.format for r in topic.topic_format_route(spark, scratch, f"{scratch}/formats").collect()} == {"json_alarm", "json_other"}
+    assert [(r.offset, r.valid, r.error, r.id) for r in topic.topic_json_validate(spark, scratch).orderBy("offset").collect()] == [(1, True, None, "a"), (2, False, "no_id", None)]
+    os.makedirs(f"{scratch}/h1")
+    with open(f"{scratch}/h1/20240301_classification.csv", "w") as file:
+        file.write("header\n" + '20240301;"A;""1""";1;2;3;4;5;6;7;8;9\n' + ";" * 25_000 + "\n")
+    good, bad = load_classification_files(spark, f"{scratch}/h1")
+    assert [r.animal for r in good.collect()] == ['A;"1"'] and [(r.pos, r.reason) for r in bad.collect()] == [(2, "wrong_width")]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from herdlake.functions.text import normalize_tag
 from herdlake.functions.times import compact_day, dmy_date
+from herdlake.operators import changes
 from herdlake.operators.changes import upsert_history
 from herdlake.operators.topic import decoded_behavior, replay_dedup
 from herdlake.plans import streams
@@ -111,19 +112,24 @@ def test_collection_upsert_survives_replayed_events_and_restart(spark):
     assert same_rows(got.collect(), want.collect())
 
 
-def test_log_is_folded_from_time_to_time(spark):
+def test_log_is_folded_from_time_to_time(spark, monkeypatch):
+    monkeypatch.setattr(changes, "SEGMENT_SPAN", 50)
+    monkeypatch.setattr(state, "SEGMENT_SPAN", 50)
+    monkeypatch.setattr(state, "BLOCK_SPAN", 100)
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     split_table("alarm_events", src, 5, sort=[("seq", "descending")])
     small = os.path.join(data_root(), "sf0.001")
     docs = spark.read.parquet(f"{small}/alarm_docs.parquet")
     got = state.upsert_collection(stream_alarms(spark, src, 1), docs, out, fold_every=2)
     want = upsert_history(docs, spark.read.parquet(f"{small}/alarm_events.parquet")).collect()
-    assert list_versions(spark, f"{out}/docs") == [0, 2, 4] and same_rows(got.collect(), want)
-    os.remove(f"{out}/docs/v=000000000004/_SUCCESS")  # as if the last fold had been interrupted
+    assert list_versions(spark, f"{out}/folds") == [2, 4] and same_rows(got.collect(), want)
+    first, second = ({r.block for r in spark.read.parquet(f"{out}/segments/v={n:012d}").select("block").distinct().collect()} for n in (2, 4))
+    assert first - second and second - first
+    os.remove(f"{out}/folds/v=000000000004/_SUCCESS")  # as if the last fold had been interrupted
     assert same_rows(state.current_collection(spark, out).collect(), want)
     for _ in range(2):
         state.fold_log(spark, out)
-    assert list_versions(spark, f"{out}/docs") == [0, 2, 5] and same_rows(state.current_collection(spark, out).collect(), want)
+    assert list_versions(spark, f"{out}/folds") == [2, 5] and same_rows(state.current_collection(spark, out).collect(), want)
 
 
 def test_audit_lines_keep_every_message(spark):
