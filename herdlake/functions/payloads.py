@@ -52,7 +52,7 @@ def parse_ddl(ddl: str) -> list[tuple[str, str]]:
 READING_FIELDS = parse_ddl(READING_DDL)
 
 
-def _cell_ok(cell: Column, kind: str) -> Column:
+def cell_ok(cell: Column, kind: str) -> Column:
     """Whether a cell reads as its type; numbers must be written plainly."""
     if kind in ("INT", "INTEGER", "BIGINT", "LONG"):
         return cell.rlike(_INTEGER) & cell.try_cast(kind).isNotNull()
@@ -92,7 +92,7 @@ def decode_reading(text, ddl: str = READING_DDL, trim: str = " ") -> Column:
         ok = ~missing & parsed.isNotNull()
         for cell, (_, kind) in zip(cells, fields):
             if kind != "STRING":
-                ok = ok & F.coalesce(_cell_ok(cell, kind), F.lit(False))
+                ok = ok & F.coalesce(cell_ok(cell, kind), F.lit(False))
         # An ok row has every cell; a NULL text cell there was written empty.
         values = [F.coalesce(cell, F.lit("")) if kind == "STRING" else cell.try_cast(kind) for cell, (_, kind) in zip(cells, fields)]
         return F.struct(ok.alias("ok"), *(value.alias(name) for value, (name, _) in zip(values, fields)))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 _TAG_SPACE = "[ \\t\\u00A0]"
 # A collar tag: two letters, twelve digits, one space, a visual number of 1-4 digits.
 _TAG_FORMAT = "^[A-Z]{2}[0-9]{12} [0-9]{1,4}\\z"
+#: The tag of collars that no cow wears yet.
+UNASSIGNED_TAG = "ZZ000000000000 0"
 # Canonical severity spellings, in rank order.
 SEVERITIES = ("Critical", "Major", "Minor", "Warning", "Info")
 
@@ -29,6 +31,12 @@ def normalize_tag(c) -> Column:
     return F.translate(collapsed, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
+def assigned_tag(c) -> Column:
+    """Canonical collar tag; NULL for an empty one and for that of collars no cow wears yet."""
+    tag = normalize_tag(c)
+    return F.when((tag != "") & (tag != UNASSIGNED_TAG), tag)
+
+
 def tag_is_valid(tag) -> Column:
     """True when a canonical tag fits the collar tag format."""
     return _col(tag).rlike(_TAG_FORMAT)

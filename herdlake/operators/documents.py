@@ -9,6 +9,9 @@ without exploding and regrouping it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,31 @@ def match_examples(docs: DataFrame, examples: DataFrame, fields: dict[str, str])
     return joined.groupBy("_id").agg(F.count(F.lit(1)).alias("n_examples"))
 
 
+def match_any_fields(docs: DataFrame, examples: DataFrame, fields: dict[str, Column], key: str = "_id") -> DataFrame:
+    """How many different examples each document matches, where every example names its own fields.
+
+    ``fields`` maps the path of a document field to what an example wants there, as a
+    record ``to`` that is NULL where the example does not name the field (``changes.to_set``).
+    An example matches if all fields it names are equal, NULL to NULL; one that names none matches all.
+    Examples are grouped by the fields they name.  Within a group a document can
+    match only one, so each group is one hash join that adds at most a mark.
+    """
+    wanted = examples.select(*(v.alias(f"_w{i}") for i, v in enumerate(fields.values()))).distinct()
+    named = [F.col(f"_w{i}").isNotNull() for i in range(len(fields))]
+    found = docs.select(F.col(key), *(F.col(path).alias(f"_f{i}") for i, path in enumerate(fields)))
+    marks = F.lit(0).cast("bigint")
+    for group, row in enumerate(wanted.select(*(n.alias(f"n{i}") for i, n in enumerate(named))).distinct().collect()):
+        used = [i for i, is_named in enumerate(row) if is_named]
+        if not used:
+            marks = marks + 1
+            continue
+        those = wanted.where(reduce(and_, (n == F.lit(is_named) for n, is_named in zip(named, row))))
+        those = those.select(*(F.col(f"_w{i}.to").alias(f"_g{group}_{i}") for i in used), F.lit(1).alias(f"_m{group}"))
+        found = found.join(those, reduce(and_, (F.col(f"_f{i}").eqNullSafe(F.col(f"_g{group}_{i}")) for i in used)), "left").drop(*(f"_g{group}_{i}" for i in used))
+        marks = marks + F.coalesce(f"_m{group}", F.lit(0))
+    return found.select(key, marks.alias("n_examples")).where("n_examples > 0")
+
+
 def project_posted(docs: DataFrame) -> DataFrame:
     """Posted documents reduced to id, container name and image, and capture time."""
     slim = F.when(F.col("metadata").isNull(), F.lit(None)).otherwise(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Behavior minutes recorded in the health summary, used as features.
@@ -25,10 +25,10 @@ def labelled_rows(summary: DataFrame) -> DataFrame:
     return rows.select("row_pos", F.when(lame.isin("2", "3"), 1).otherwise(0).alias("label"), *cols)
 
 
-def train(rows: DataFrame) -> PipelineModel:
+def train(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> PipelineModel:
     """Standardized features into a logistic regression; distributed fit with Spark ML."""
     stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
+        VectorAssembler(inputCols=list(features), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100, regParam=0.01),
     ]
@@ -37,12 +37,17 @@ def train(rows: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Probability of label 1, written out as a column expression over the fitted numbers."""
+    return rows.select("row_pos", F.col("label").cast("int").alias("label"), probability(model, FEATURES).alias("score"))
+
+
+def probability(model: PipelineModel, features: tuple[str, ...]) -> Column:
+    """What a trained model gives a row, as a plain column expression over its features."""
     _, scaler, fitted = model.stages
     margin = F.lit(float(fitted.intercept))
-    for name, mean, spread, weight in zip(FEATURES, scaler.mean, scaler.std, fitted.coefficients, strict=True):
+    for name, mean, spread, weight in zip(features, scaler.mean, scaler.std, fitted.coefficients, strict=True):
         if spread > 0:
             margin = margin + (F.col(name) - float(mean)) * float(weight / spread)
-    return rows.select("row_pos", F.col("label").cast("int").alias("label"), (1 / (1 + F.exp(-margin))).alias("score"))
+    return 1 / (1 + F.exp(-margin))
 
 
 def lameness_holdout(summary: DataFrame, folds: int = 5, model_path: str | None = None) -> DataFrame:

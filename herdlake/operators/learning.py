@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdlake.functions.payloads import MEASURES
-from herdlake.functions.text import normalize_tag
+from herdlake.functions.text import UNASSIGNED_TAG, normalize_tag
 from herdlake.functions.times import reading_day
 from herdlake.operators.behavior import ROW_KEY, distinct_readings
 
-#: The tag of collars that no cow wears yet.
-UNASSIGNED_TAG = "ZZ000000000000 0"
 MINUTES_PER_DAY = 1440
 
 
@@ -206,8 +204,8 @@ def with_known_days(scored: DataFrame, abnormal: DataFrame) -> DataFrame:
     return scored.join(logged.withColumn("_logged", F.lit(True)), ["tag", "day"], "left").select("tag", "day", "score", F.col("_logged").isNotNull().alias("known"))
 
 
-def ranking_precision(scored: DataFrame) -> dict:
+def ranking_precision(scored: DataFrame, *ties: str) -> dict:
     """Of as many top scores as there are known days (``n``), the share that is known; and the share among all rows."""
     rows, n = scored.agg(F.count("*"), F.count_if("known")).first()
-    hits = scored.orderBy(F.desc("score"), "tag", "day").limit(n).where("known").count()
+    hits = scored.orderBy(F.desc("score"), *(ties or ("tag", "day"))).limit(n).where("known").count()
     return {"n": n, "precision": hits / n if n else None, "share": n / rows if rows else None}

@@ -1,4 +1,4 @@
-"""Numbering all rows of a table."""
+"""Numbering all rows of a table, and adding records that have no id."""
 
 from __future__ import annotations
 
@@ -40,3 +40,17 @@ def with_ordinal(df: DataFrame, order: list[str], name: str = "order_id",
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_part", "_local", "_offset"))
+
+
+def insert_records(stored: DataFrame, new: DataFrame, fields: list[str], order: str) -> DataFrame:
+    """The stored rows and the first row, by ``order``, of each new record that no stored row equals.
+
+    Records are equal when all ``fields`` are, NULL to NULL.  They meet by a digest and are then
+    compared.  Adds ``inserted``; stored rows stay as they are, repeated ones included.
+    """
+    digest = F.xxhash64(*fields, *(F.col(f).isNull() for f in fields)).alias("_digest")
+    record = F.struct(*fields)
+    first = new.groupBy(digest, record.alias("_record")).agg(F.min_by(F.struct(*new.columns), order).alias("_row"))
+    known = stored.select(digest.alias("_known"), record.alias("_stored"))
+    absent = first.join(known, (F.col("_digest") == F.col("_known")) & F.col("_record").eqNullSafe(F.col("_stored")), "left_anti")
+    return stored.withColumn("inserted", F.lit(False)).unionByName(absent.select("_row.*", F.lit(True).alias("inserted")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdlake.functions.text import assigned_tag
 from herdlake.functions.times import reading_day
 from herdlake.operators.behavior import distinct_readings
 
@@ -45,3 +46,22 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_count"))
     total = counts.agg(F.sum("approx_count"))
     return counts.where(F.col("approx_count") >= F.lit(min_share) * total.scalar())
+
+
+#: Size of a stored sketch as a power of two: 16 KB, with a standard error below 1%.
+SKETCH_LOG_SIZE = 14
+
+
+def daily_collars(readings: DataFrame) -> DataFrame:
+    """One mergeable sketch of the assigned collars that reported on each ``day``; repeated rows change nothing."""
+    rows = readings.select(reading_day("day").alias("day"), assigned_tag("animal").alias("tag")).dropna()
+    return rows.groupBy("day").agg(F.hll_sketch_agg("tag", SKETCH_LOG_SIZE).alias("collars"))
+
+
+def collars_in_spans(sketches: DataFrame, spans: DataFrame) -> DataFrame:
+    """Estimated number of different collars from ``first_day`` to ``last_day`` of every span, from daily sketches alone.
+
+    A day may have several sketches, as when readings arrive later.  Spans without readings have none.
+    """
+    days = spans.distinct().withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    return days.join(sketches, "day").groupBy("first_day", "last_day").agg(F.hll_sketch_estimate(F.hll_union_agg("collars")).alias("approx_collars"))

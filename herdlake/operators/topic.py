@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdlake.functions.payloads import decode_reading, payload_format, strict_json
-from herdlake.functions.text import utf8_text
-from herdlake.functions.times import compact_day, utc_date
+from herdlake.functions.payloads import MEASURES, cell_ok, decode_reading, payload_format, split_cells, strict_json
+from herdlake.functions.text import assigned_tag, utf8_text
+from herdlake.functions.times import compact_day, reading_day, utc_date
 
 POSITION = ["topic", "partition", "offset"]
 BEHAVIOR_TOPIC = "herd.behavior"
@@ -141,8 +141,6 @@ def merge_readings(table: DataFrame, log: DataFrame) -> DataFrame:
     Both sides are reduced to one row per key by partial aggregation before
     the single full outer join.
     """
-    from herdlake.functions.payloads import MEASURES
-
     key = ["day", "animal"]
     measures = F.struct(*MEASURES)
     base = (table.where(F.col("day").isNotNull() & F.col("animal").isNotNull())
@@ -154,3 +152,40 @@ def merge_readings(table: DataFrame, log: DataFrame) -> DataFrame:
     chosen = F.when(won, F.col("_topic")).otherwise(F.col("_file"))
     return merged.select(*key, *[chosen[m].alias(m) for m in MEASURES],
                          F.when(won, F.lit("topic")).otherwise(F.lit("file")).alias("source"))
+
+
+def reconcile_readings(table: DataFrame, log: DataFrame) -> DataFrame:
+    """Per tag and day, how many different readings the files hold, the topic holds, and both.
+
+    ``status`` is lost (none on the topic), unknown (none in the files), same or changed.  Readings
+    without a readable day or an assigned tag are left out.
+    """
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(assigned_tag("animal").alias("tag"), reading_day("day").alias("day"), *MEASURES, F.lit(name).alias("side")).dropna(subset=["tag", "day"])
+
+    both = side(table, "file").unionByName(side(decoded_behavior(log).where("status = 'ok'"), "topic"))
+    seen = both.groupBy("tag", "day", *MEASURES).agg(F.bool_or(F.col("side") == "file").alias("in_file"), F.bool_or(F.col("side") == "topic").alias("in_topic"))
+    counts = seen.groupBy("tag", "day").agg(F.count_if("in_file").alias("n_file"), F.count_if("in_topic").alias("n_topic"), F.count_if(F.col("in_file") & F.col("in_topic")).alias("n_same"))
+    agrees = (F.col("n_file") == F.col("n_same")) & (F.col("n_topic") == F.col("n_same"))
+    status = F.when(F.col("n_topic") == 0, "lost").when(F.col("n_file") == 0, "unknown").when(agrees, "same").otherwise("changed")
+    return counts.withColumn("status", status)
+
+
+def recover_readings(log: DataFrame) -> DataFrame:
+    """Rejected behavior messages, once each, read as far as their last eleven cells allow.
+
+    ``recovered`` says whether a line has a real day, a tag and at least one measure; a missing or
+    unreadable order number or measure is then NULL.  ``payload`` is the text, ``ts`` the message time.
+    """
+    rejected = decoded_behavior(log.dropDuplicates(POSITION)).where("status = 'malformed'").select("partition", "offset", "ts", F.col("bad_payload").alias("payload"))
+    full, short = (split_cells(F.col("payload"), n) for n in (12, 11))
+    trimmed = lambda cell: F.btrim(cell, F.lit(" "))
+    cells = rejected.withColumns({"_full": full, "_short": short})
+    fields = {name: trimmed(F.coalesce(F.col(f"_full.c{i + 1}"), F.col(f"_short.c{i}"))) for i, name in enumerate(("day", "animal", *MEASURES))}
+    number = lambda name, kind: F.when(cell_ok(fields[name], kind), fields[name].try_cast(kind))
+    order = trimmed(F.col("_full.c0"))
+    read = cells.select("partition", "offset", "ts", "payload", F.when(cell_ok(order, "INT"), order.try_cast("int")).alias("order_id"), fields["day"].alias("day"),
+                        fields["animal"].alias("animal"), *(number(m, "DOUBLE").alias(m) for m in MEASURES))
+    usable = F.coalesce(compact_day("day").isNotNull() & (F.col("animal") != "") & F.coalesce(*MEASURES).isNotNull(), F.lit(False))
+    names = ("order_id", "day", "animal", *MEASURES)
+    return read.withColumn("recovered", usable).select("partition", "offset", "recovered", *(F.when(F.col("recovered"), F.col(n)).alias(n) for n in names), "ts", "payload")

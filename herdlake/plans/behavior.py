@@ -271,3 +271,22 @@ def behavior_anomaly_score_labels(spark: SparkSession, root: str) -> DataFrame:
     scored = learning.with_known_days(learning.unusual_days(_readings(spark, root)), read_table(spark, root, "abnormal_days"))
     LOG.info("unusual days against known ones: %s", learning.ranking_precision(scored))
     return scored
+
+
+#: Lengths in days of the spans for which collars are counted.
+SPAN_DAYS = (7, 28)
+
+
+def collar_count_spans_approx(spark: SparkSession, root: str, spans: DataFrame | None = None, target: str | None = None) -> DataFrame:
+    """Estimated number of different collars in every span of days, from stored daily summaries.
+
+    ``spans`` has ``first_day`` and ``last_day``; by default the 7 and the 28 days that end on each day with
+    readings.  The summaries are added to those under ``target``, so a further batch of readings costs no more than itself.
+    """
+    target = target or fresh_dir(spark, "daily_collars")
+    sketches.daily_collars(_readings(spark, root)).write.mode("append").parquet(target)
+    daily = spark.read.schema("day DATE, collars BINARY").parquet(target)
+    if spans is None:
+        length = F.explode(F.array(*map(F.lit, SPAN_DAYS)))
+        spans = daily.select("day", length.alias("n")).select(F.date_sub("day", F.col("n") - 1).alias("first_day"), F.col("day").alias("last_day"))
+    return sketches.collars_in_spans(daily, spans)

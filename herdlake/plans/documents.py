@@ -18,7 +18,7 @@ from herdlake.operators import documents as D
 from herdlake.operators.nested import choose_fields
 from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
-from herdlake.sources.versions import write_next_version, write_version
+from herdlake.sources.versions import compare_versions, write_comparable, write_next_version, write_version
 
 LOG = logging.getLogger(__name__)
 
@@ -68,6 +68,25 @@ JOIN (SELECT DISTINCT additionalData.container AS c, additionalData.image AS i F
 GROUP BY d._id"""
 
 
+def alarm_doc_match_any_fields(spark: SparkSession, root: str) -> DataFrame:
+    """How many examples each document matches, where every failure names other fields and one example names none."""
+    events = _events(spark, root).where("additionalData IS NOT NULL AND additionalData.event IN ('die', 'oom', 'kill')")
+    fails = events.select("additionalData.*").unionByName(spark.createDataFrame([("any",)], "event STRING"), allowMissingColumns=True)
+    names = {"_id": ("id", ["die"]), "metadata.container": ("container", ["oom"]), "metadata.image": ("image", ["oom", "kill"]), "metadata.exitCode": ("exitCode", ["kill"])}
+    return D.match_any_fields(_docs(spark, root), fails, {path: C.to_set(F.col(field), F.col("event").isin(*kinds)) for path, (field, kinds) in names.items()})
+
+
+ALARM_DOC_MATCH_ANY_FIELDS_SQL = """WITH a AS (SELECT additionalData AS a FROM alarm_events WHERE additionalData IS NOT NULL),
+  d AS (SELECT _id, metadata.container AS c, metadata.image AS i, metadata.exitCode AS x FROM alarm_docs),
+  m AS (SELECT d._id FROM d JOIN (SELECT DISTINCT a.id AS id FROM a WHERE a.event = 'die') e ON d._id IS NOT DISTINCT FROM e.id
+    UNION ALL SELECT d._id FROM d JOIN (SELECT DISTINCT a.container AS c, a.image AS i FROM a WHERE a.event = 'oom') e
+      ON d.c IS NOT DISTINCT FROM e.c AND d.i IS NOT DISTINCT FROM e.i
+    UNION ALL SELECT d._id FROM d JOIN (SELECT DISTINCT a.image AS i, a.exitCode AS x FROM a WHERE a.event = 'kill') e
+      ON d.i IS NOT DISTINCT FROM e.i AND d.x IS NOT DISTINCT FROM e.x
+    UNION ALL SELECT _id FROM d)
+SELECT _id, count(*)::BIGINT AS n_examples FROM m GROUP BY _id"""
+
+
 def alarm_doc_project(spark: SparkSession, root: str) -> DataFrame:
     """Posted documents as id, container name, image and capture time."""
     return D.project_posted(_docs(spark, root))
@@ -280,6 +299,26 @@ def alarm_change_summary(spark: SparkSession, root: str) -> DataFrame:
     return C.upsert_purge_summary(_docs(spark, root), _events(spark, root), PURGE_AS_OF, PURGE_MAX_AGE_S)
 
 
+def alarm_docs_version_diff(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """What the alarm upsert and the expiry purge change in the collection, so that a copy elsewhere can follow.
+
+    Both versions are stored under ``target``; ``versions.compare_versions`` takes any two stored there.
+    """
+    target, docs = target or fresh_dir(spark, "alarm_docs_compared"), _docs(spark, root)
+    after, _ = C.purge_expired(C.upsert_history(docs, _events(spark, root)), PURGE_AS_OF, PURGE_MAX_AGE_S)
+    for version, rows in ((1, docs), (2, after)):
+        write_comparable(rows.select(*C.DOC_COLUMNS), target, version, "_id")
+    return compare_versions(spark, target, 1, 2, "_id")
+
+
+ALARM_DOCS_VERSION_DIFF_SQL = f"""WITH u AS ({ALARM_HISTORY_UPSERT_SQL}),
+  n AS (SELECT * FROM u WHERE (posted = false AND captured_at < TIMESTAMPTZ '2024-05-31 00:00:00+00' - INTERVAL 604800 SECONDS) IS NOT TRUE)
+SELECT coalesce(d._id, n._id) AS _id, CASE WHEN d._id IS NULL THEN 'inserted' WHEN n._id IS NULL THEN 'deleted' ELSE 'modified' END AS change,
+  n.metadata, n.events, n.posted, n.captured_at
+FROM alarm_docs d FULL OUTER JOIN n ON d._id = n._id
+WHERE d._id IS NULL OR n._id IS NULL OR d.events IS DISTINCT FROM n.events"""
+
+
 def alarm_unposted_export(spark: SparkSession, root: str, predicate: Column | None = None, keep: list[str] | None = None,
                           leave_out: tuple[str, ...] = UNPOSTED_LEAVE_OUT) -> DataFrame:
     """Documents still to be forwarded, in reduced form; any filter and any choice of fields can be given.

@@ -12,23 +12,36 @@ State and checkpoints live under the session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import logging
 
-from herdlake.functions.text import normalize_tag
-from herdlake.functions.times import compact_day
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from herdlake.functions.payloads import MEASURES
+from herdlake.functions.text import normalize_tag, utf8_text
+from herdlake.functions.times import compact_day, reading_day
+from herdlake.operators import illness
+from herdlake.operators.alarms import alarm_body
+from herdlake.operators.behavior import encode_line, wire_cells
+from herdlake.operators.learning import ranking_precision
 from herdlake.operators.summary import with_last_lameness
-from herdlake.operators.topic import BEHAVIOR_TOPIC
+from herdlake.operators.topic import ALARM_TOPIC, BEHAVIOR_TOPIC
 from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
-from herdlake.sources.topic import read_topic, stream_tables, stream_topic
+from herdlake.sources.topic import as_messages, read_topic, stream_tables, stream_topic
+from herdlake.sources.versions import latest_version, write_version
 from herdlake.streaming import ingest, state, windows
-from herdlake.streaming.runner import StreamTarget, run, written
+from herdlake.streaming.runner import StreamTarget, finished, run, start, written
+
+LOG = logging.getLogger(__name__)
 
 ALARM_DDL = ("seq BIGINT, namespace STRING, domain STRING, additionalData STRUCT<event: STRING, "
              "container: STRING, image: STRING, exitCode: STRING, id: STRING, imageId: STRING>, "
              "severity STRING, eventTimestamp STRING")
 
+READINGS_DDL = "src_file STRING, line_no INT, day STRING, animal STRING, " + ", ".join(f"{m} DOUBLE" for m in MEASURES)
+
 
 def stream_alarms(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_tables(spark, root, "alarm_events", ALARM_DDL, max_files_per_trigger)
@@ -144,3 +157,85 @@ def alarm_history_compaction(spark: SparkSession, root: str, folder: str | None
     state.upsert_collection(stream_alarms(spark, root, **source), read_table(spark, root, "alarm_docs"), folder, interval, fold_every)
     state.fold_log(spark, folder)
     return state.current_collection(spark, folder)
+
+
+#: The view's readings by the day they describe.
+READING_DAYS_SQL = """SELECT try_to_date(day, 'yyyyMMdd') AS day, count(*) AS n_readings, count_if(ruminate < 240) AS n_low,
+  avg(ruminate) AS mean_ruminate, avg(active) AS mean_active, max(highActive) AS max_high_active
+FROM herd_readings_messages WHERE day RLIKE '^[0-9]{8}$' AND try_to_date(day, 'yyyyMMdd') IS NOT NULL GROUP BY 1"""
+
+
+def herd_stream_sql_aggregate(spark: SparkSession, root: str, sql_text: str = READING_DAYS_SQL, keys: tuple[str, ...] = ("day",),
+                              folder: str | None = None, interval: str | None = None, delay: str | None = None, **source) -> DataFrame:
+    """The result of any SQL with grouping over the live readings, here a summary of every reading day.
+
+    The SQL reads ``herd_readings_messages``; ``keys`` name the result columns that it groups by.
+    """
+    log = stream_topic(spark, root, **source).where(F.col("topic") == BEHAVIOR_TOPIC)
+    return state.aggregate_over_stream(log, sql_text, list(keys), folder or fresh_dir(spark, "herd_stream_sql_aggregate"), interval=interval, delay=delay)
+
+
+def gateway_failure_readings(spark: SparkSession, root: str, within_s: int = 1800, folder: str | None = None,
+                             interval: str | None = None, delay: str = "7 days", **source) -> DataFrame:
+    """Live readings sent within half an hour of a gateway failure, since their data may be incomplete."""
+    target = StreamTarget.under(folder or fresh_dir(spark, "gateway_failure_readings"), interval)
+    pairs = state.readings_near_failures(stream_topic(spark, root, **source), within_s, delay)
+    run(pairs, target)
+    return written(pairs, target.path)
+
+
+def collar_silence_alert(spark: SparkSession, root: str, gap: str = "7 days", folder: str | None = None,
+                         interval: str | None = None, delay: str = "7 days", **source) -> DataFrame:
+    """One alert for every collar that sent no reading for longer than ``gap``."""
+    target = StreamTarget.under(folder or fresh_dir(spark, "collar_silence_alert"), interval)
+    streamed = windows.silences(stream_topic(spark, root, **source), gap, delay)
+    source.pop("max_files_per_trigger", None)
+    log = read_topic(spark, root, **source)
+    latest = log.where(F.col("topic") == BEHAVIOR_TOPIC).agg(F.max("timestamp"))
+    alerts = windows.run_windowed(streamed, lambda since: windows.silences(log, gap, None, since), "alert_at", target)
+    return alerts.where(F.col("alert_at") < latest.scalar())
+
+
+def publish_records(rows: DataFrame, value: Column, topic: str, folder: str, interval: str | None = None,
+                    fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
+    """Start sending a stream of records to ``topic``, one message without a key for each.
+
+    The topic-shaped table under ``folder`` gets every message exactly once, whatever is restarted or
+    repeated.  A live topic (``fmt="kafka"``) loses none, but may get those of an interrupted batch again.
+    """
+    return start(as_messages(rows.select(value.alias("value")), "value", topic), StreamTarget.under(folder, interval), fmt=fmt, options=options)
+
+
+def record_stream_publish(spark: SparkSession, root: str, folder: str | None = None, interval: str | None = None,
+                          max_files_per_trigger: int | None = None, **sink) -> DataFrame:
+    """New readings as comma-joined lines and new alarms as JSON, published as they are written."""
+    folder = folder or fresh_dir(spark, "record_stream_publish")
+    readings = stream_tables(spark, root, "behavior_daily", READINGS_DDL, max_files_per_trigger)
+    line = encode_line([(F.col("line_no") - 1).cast("string"), *wire_cells()])
+    sources = {BEHAVIOR_TOPIC: (readings, line), ALARM_TOPIC: (stream_alarms(spark, root, max_files_per_trigger), alarm_body())}
+    queries = [publish_records(rows, value, topic, f"{folder}/{topic}", interval, **sink) for topic, (rows, value) in sources.items()]
+    for query in queries:
+        finished(query)
+    published = [written(as_messages(spark.createDataFrame([("",)], "value STRING"), "value", topic), f"{folder}/{topic}/table") for topic in sources]
+    return published[0].unionByName(published[1]).select("topic", utf8_text("value").alias("value"))
+
+
+def herd_stream_illness_score(spark: SparkSession, root: str, since: str = "2024-04-16", folder: str | None = None, interval: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """New readings scored as they arrive for how likely the cow is ill or calving, by a model of those before ``since``.
+
+    The model is learned once and stored under ``folder``; a restart scores with the stored one.  How well
+    the scores agree with the farm's log goes to the job log.
+    """
+    folder, readings, abnormal = folder or fresh_dir(spark, "herd_stream_illness_score"), read_table(spark, root, "behavior_daily"), read_table(spark, root, "abnormal_days")
+    day, target = reading_day("day"), StreamTarget.under(folder, interval)
+    model = f"{folder}/learned"
+    if latest_version(spark, model) is None:
+        illness.learn(readings.where(day < since), abnormal, f"{model}/parts")
+        write_version(spark.createDataFrame([(since,)], "since STRING"), model, 1)
+    arriving = stream_tables(spark, root, "behavior_daily", READINGS_DDL, max_files_per_trigger).where(day >= since).dropDuplicates(["src_file", "line_no"])
+    scored = illness.score(arriving, f"{model}/parts")
+    run(scored, target)
+    found = illness.with_known(written(scored, target.path), abnormal).select("src_file", "line_no", "tag", "day", "score", "known")
+    LOG.info("illness scores against known days: %s", ranking_precision(found, "src_file", "line_no"))
+    return found

@@ -9,6 +9,9 @@ same version and a replay is harmless.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from herdlake.operators.nested import rows_as_json
 
 
 def version_path(root: str, version: int) -> str:
@@ -51,3 +54,32 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
+
+
+#: Folders into which the rows of a comparable version are dealt by their key.
+BUCKETS = 256
+
+
+def write_comparable(df: DataFrame, root: str, version: int, key: str, buckets: int = BUCKETS) -> DataFrame:
+    """Write a version whose rows lie in folders by their ``key``, with a digest of each folder beside it; return it as stored."""
+    rows = df.withColumns({"_bucket": F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"), "_digest": F.xxhash64(rows_as_json(df))})
+    path = version_path(root, version)
+    rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path)
+    stored = df.sparkSession.read.schema(rows.schema).parquet(path)
+    digests = stored.groupBy("_bucket").agg(F.count("*").alias("n"), F.sum(F.col("_digest").cast("decimal(38,0)")).alias("total"), F.bit_xor("_digest").alias("parity"))
+    write_version(digests, f"{root.rstrip('/')}/digests", version)
+    return stored.select(df.columns)
+
+
+def compare_versions(spark: SparkSession, root: str, earlier: int, later: int, key: str) -> DataFrame:
+    """What changed between two comparable versions: ``key``, ``change`` and the later version's other columns.
+
+    ``change`` is inserted, deleted or modified.  Only folders whose digests differ are read.
+    """
+    digests = [read_version(spark, f"{root.rstrip('/')}/digests", v).select("_bucket", F.struct("n", "total", "parity").alias(name)) for v, name in ((earlier, "a"), (later, "b"))]
+    changed = [r._bucket for r in digests[0].join(digests[1], "_bucket", "full_outer").where(~F.col("a").eqNullSafe(F.col("b"))).select("_bucket").collect()]
+    before, after = (read_version(spark, root, v).where(F.col("_bucket").isin(changed)).drop("_bucket", "_digest") for v in (earlier, later))
+    others = [c for c in after.columns if c != key]
+    both = before.select(key, F.struct(*others).alias("_old")).join(after.select(key, F.struct(*others).alias("_new")), key, "full_outer")
+    change = F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull(), "deleted").when(~F.col("_old").eqNullSafe(F.col("_new")), "modified")
+    return both.select(key, change.alias("change"), *(F.col(f"_new.{c}").alias(c) for c in others)).where("change IS NOT NULL")

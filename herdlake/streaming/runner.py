@@ -36,7 +36,7 @@ class StreamTarget:
 
 
 def start(df: DataFrame, target: StreamTarget, mode: str = "append", fmt: str = "parquet",
-          query_name: str | None = None, foreach_batch=None) -> StreamingQuery:
+          query_name: str | None = None, foreach_batch=None, options: dict | None = None) -> StreamingQuery:
     """Start ``df`` into ``target``.
 
     Without an interval the query processes everything available and stops
@@ -48,12 +48,18 @@ def start(df: DataFrame, target: StreamTarget, mode: str = "append", fmt: str =
     writer = writer.trigger(processingTime=target.interval) if target.interval else writer.trigger(availableNow=True)
     if foreach_batch is not None:
         return writer.foreachBatch(foreach_batch).start()
+    if fmt == "kafka":
+        return writer.format(fmt).options(**(options or {})).start()
     return writer.format(fmt).option("path", target.path).start()
 
 
 def run(df: DataFrame, target: StreamTarget, **kwargs) -> StreamingQuery:
     """Start, wait until the query ends (by itself, or stopped if it has an interval), and surface any failure."""
-    query = start(df, target, **kwargs)
+    return finished(start(df, target, **kwargs))
+
+
+def finished(query: StreamingQuery) -> StreamingQuery:
+    """Wait until a started query ends and surface any failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")

@@ -17,8 +17,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdlake.functions.text import normalize_severity
+from herdlake.functions.payloads import decode_reading
+from herdlake.functions.text import assigned_tag, normalize_severity, utf8_text
 from herdlake.functions.times import event_time
+from herdlake.operators.topic import BEHAVIOR_TOPIC
 from herdlake.streaming.runner import StreamTarget, last_watermark, run, written
 
 FAILURE_EVENTS = ("die", "oom", "kill")
@@ -59,6 +61,11 @@ def severity_sliding(events: DataFrame, delay: str | None = "14 days", since: st
                       "severity", "n")
 
 
+def _session_end(time: str, gap: str) -> Column:
+    """The end of a session as an aggregate: Spark would apply a filter on the window's own end before events are joined to sessions."""
+    return F.max(time) + F.expr(f"INTERVAL '{gap}'")
+
+
 def alarm_sessions(events: DataFrame, gap: str = "30 minutes", delay: str | None = "14 days", since: str | None = None) -> DataFrame:
     """Per container, bursts of alarms separated by quiet gaps longer than ``gap``; all of those that end after ``since``."""
     if since:
@@ -69,9 +76,24 @@ def alarm_sessions(events: DataFrame, gap: str = "30 minutes", delay: str | None
             .select(F.col("additionalData.id").alias("id"), "t", F.col("additionalData.event").alias("event")))
     agg = rows.groupBy("id", F.session_window("t", gap)).agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.count_if(F.col("event").isin(*FAILURE_EVENTS)).alias("n_failures"))
-    return agg.select("id", F.col("session_window.start").alias("session_start"),
-                      F.col("session_window.end").alias("session_end"), "n_events", "n_failures")
+        F.count_if(F.col("event").isin(*FAILURE_EVENTS)).alias("n_failures"), _session_end("t", gap).alias("session_end"))
+    return agg.select("id", F.col("session_window.start").alias("session_start"), "session_end", "n_events", "n_failures")
+
+
+def silences(log: DataFrame, gap: str = "7 days", delay: str | None = "7 days", since: str | None = None) -> DataFrame:
+    """Per collar, times without a readable message for longer than ``gap``: since when, and when the alert is due.
+
+    A collar's messages form a session that ends when nothing came for so long, so the passing of
+    time ends it, not the collar's next message.  With ``since``, those due after that time.
+    """
+    rows = log.where(F.col("topic") == BEHAVIOR_TOPIC).select("timestamp", "value")
+    if delay:
+        rows = rows.withWatermark("timestamp", delay)
+    heard = rows.select("timestamp", decode_reading(utf8_text("value")).alias("r")).where("r.status = 'ok'").select("timestamp", assigned_tag("r.animal").alias("tag")).where("tag IS NOT NULL")
+    if since:
+        heard = heard.join(heard.where(F.col("timestamp") >= _before(since, gap)).select("tag").distinct(), "tag", "left_semi")
+    sessions = heard.groupBy("tag", F.session_window("timestamp", gap)).agg(F.max("timestamp").alias("silent_since"), _session_end("timestamp", gap).alias("alert_at"))
+    return sessions.select("tag", "silent_since", "alert_at")
 
 
 def run_windowed(stream_result: DataFrame, batch_result: Callable[[str | None], DataFrame], end_col: str, target: StreamTarget) -> DataFrame:
