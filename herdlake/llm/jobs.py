@@ -89,8 +89,7 @@ PAGE_RULES = [
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which crawled pages to use, by rules for hosts and paths and by what they say about each host."""
-    rules = spark.createDataFrame(PAGE_RULES, "verdict string, host string, path string")
-    return url_filter.judge_pages(read_table(spark, root, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+    return url_filter.judge_pages(read_table(spark, root, "pages").select("page_id", "url"), PAGE_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

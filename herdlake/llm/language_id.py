@@ -54,6 +54,10 @@ def gram_buckets(block: Block) -> tuple[list[np.ndarray], np.ndarray]:
     return found, bounds
 
 
+#: Languages that a model may tell apart; its size grows with them.
+MOST_LANGUAGES = 500
+
+
 def _gram_counts(docs: DataFrame) -> DataFrame:
     """Per task and language: how often each bucket occurs; bucket -1 counts texts."""
 
@@ -82,6 +86,8 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     texts = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     counts = _gram_counts(texts.select(F.make_valid_utf8(text_col).alias("text"), F.col(lang_col).alias("lang"))).groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
+    if len(languages) > MOST_LANGUAGES:
+        raise ValueError(f"{len(languages)} languages are more than a task's table of weights may hold ({MOST_LANGUAGES})")
     table = np.zeros((NO_GRAM + 1, len(languages)))
     table[counts["bucket"], np.searchsorted(languages, counts["lang"])] = counts["n"]
     n_texts, grams = table[NO_GRAM].copy(), table[:NO_GRAM] + SMOOTHING

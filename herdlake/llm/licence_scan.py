@@ -52,4 +52,4 @@ def scan_licences(docs: DataFrame, text_col: str = "text", further: DataFrame |
     lines = F.filter("_lines", lambda line: line.rlike(NOTICE))
     named = F.array_sort(F.array_distinct(F.array_compact(F.transform(lines, lambda line: F.try_element_at(names, F.regexp_extract(line, NOTICE, 1))))))
     texts = docs.drop("licence").withColumn("_lines", canonical_lines(F.col(text_col))).withColumns({"digest": F.sha2(whole(F.col("_lines")), 256), "notices": named}).drop("_lines", text_col)
-    return texts.join(F.broadcast(known), "digest", "left")
+    return texts.join(known, "digest", "left")

@@ -7,6 +7,10 @@ from typing import NamedTuple
 import numpy as np
 
 
+#: Lines of a long text that are handled one after another; its stretches advance together.
+STRETCH_LINES = 1024
+
+
 class LineField(NamedTuple):
     """Weights of the line features for state 1 (good) over 0, and of each pair of neighbouring states."""
 
@@ -15,32 +19,65 @@ class LineField(NamedTuple):
     mean: np.ndarray
     scale: np.ndarray
 
-    def marginals(self, x: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """The probability that each line is good; ``texts`` holds each line's text, in order."""
-        return _forward_backward(_design(x, self) @ self.weights, self.links, texts)[0]
+    def potential(self, x: np.ndarray) -> np.ndarray:
+        """How much each line's features speak for good."""
+        return _design(x, self) @ self.weights
+
+    def marginals(self, potential: np.ndarray, texts: np.ndarray, stretch: int = STRETCH_LINES) -> np.ndarray:
+        """The probability that each line is good; ``texts`` holds each line's text, in order.
+
+        Long texts are cut into stretches.  The sums over all ways through a stretch carry what lies before
+        and after it to its neighbours, so the result is that of the whole text.
+        """
+        number = np.arange(len(texts)) - np.searchsorted(texts, texts)
+        begins = np.flatnonzero(number % stretch == 0)
+        goes_on, part = number[begins] > 0, np.cumsum(number % stretch == 0) - 1
+        enter, leave = np.zeros((len(begins), 2)), np.zeros((len(begins), 2))
+        if goes_on.any():
+            emit, size = np.column_stack((-potential / 2, potential / 2)), np.diff(np.append(begins, len(texts)))
+            ways = np.where(goes_on[:, None, None], self.links, 0) + emit[begins][:, None, :]
+            for step in range(1, stretch):
+                on = np.flatnonzero(size > step)
+                ways[on] = np.logaddexp.reduce(ways[on][:, :, :, None] + self.links, axis=2) + emit[begins[on] + step][:, None, :]
+            state = np.zeros(2)
+            for s in range(1, len(begins)):
+                # Without a line before it, a stretch's ways are the same from both states.
+                state = np.logaddexp.reduce(state[:, None] + ways[s - 1], axis=0) if goes_on[s - 1] else ways[s - 1][0]
+                state = state - state.max()
+                enter[s] = np.logaddexp.reduce(state[:, None] + self.links, axis=0) if goes_on[s] else 0
+            for s in range(len(begins) - 1, 0, -1):
+                if goes_on[s]:
+                    leave[s - 1] = np.logaddexp.reduce(ways[s] + leave[s], axis=1)
+                    leave[s - 1] -= leave[s - 1].max()
+        return _forward_backward(potential, self.links, part, enter, leave)[0]
 
 
 def _design(x: np.ndarray, field: LineField) -> np.ndarray:
     return np.column_stack(((x - field.mean) / field.scale, np.ones(len(x))))
 
 
-def _forward_backward(potential: np.ndarray, links: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _forward_backward(potential: np.ndarray, links: np.ndarray, texts: np.ndarray, enter: np.ndarray | None = None,
+                      leave: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Marginals of state 1 for each line, and the expected count of each pair of neighbouring states.
 
-    All texts advance together: step t handles the t-th line of every text that has one.
+    All texts advance together: step t handles the t-th line of every text that has one.  ``enter`` and
+    ``leave`` are what lies before and after each text adds to the states of its first and last line.
     """
     n = len(potential)
     if not n:
         return np.zeros(0), np.zeros((2, 2))
     begins = np.flatnonzero(np.append(True, texts[1:] != texts[:-1]))
     lengths = np.diff(np.append(begins, n))
-    begins = begins[np.argsort(-lengths, kind="stable")]
+    order = np.argsort(-lengths, kind="stable")
+    lasts, begins = (begins + lengths - 1)[order], begins[order]
     active = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
     emit = np.column_stack((-potential / 2, potential / 2))
     forth, back, pairs = np.empty((n, 2)), np.zeros((n, 2)), np.zeros((2, 2))
+    if leave is not None:
+        back[lasts] = leave[order]
     for t, count in enumerate(active):
         at = begins[:count] + t
-        forth[at] = emit[at] + (np.logaddexp.reduce(forth[at - 1][:, :, None] + links, axis=1) if t else 0)
+        forth[at] = emit[at] + (np.logaddexp.reduce(forth[at - 1][:, :, None] + links, axis=1) if t else 0 if enter is None else enter[order])
     for t in range(len(active) - 1, 0, -1):
         at = begins[: active[t]] + t
         ahead = links + (emit[at] + back[at])[:, None, :]

@@ -33,6 +33,10 @@ MIN_CONFIDENCE = 0.9
 
 #: Characters before a match that are kept as its context.
 CONTEXT_CHARS = 40
+#: Sizes that are added up in one go.
+PART = 256
+#: Stands for a character of what is found already; no text holds it.
+BLOT = "\uffff"
 SPAN = "struct<start:int,end:int,value:string,before:string>"
 NO_SPANS = f"array<{SPAN}>"
 
@@ -42,15 +46,36 @@ def _pieces(text: Column, pattern: str) -> Column:
     return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
 
-def _found(text: Column, pattern: str) -> Column:
-    """All matches with their places in code points, the end exclusive, and the text before each."""
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), F.right(piece["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(piece["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
 
-    return F.aggregate(_pieces(text, pattern), F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans")), add, lambda s: s["spans"])
+
+def _totals_before(sizes: Column) -> Column:
+    """For each of ``sizes`` the sum of those before it.
+
+    Adding to an array copies it, so sums run within parts of ``PART`` sizes and then over the parts.
+    """
+    def running(values: Column, size: Callable[[Column], Column], put: Callable[[Column, Column], Column], kind: str) -> Column:
+        zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+        return F.aggregate(values, zero, lambda s, x: F.struct((s["at"] + size(x)).alias("at"), F.concat(s["out"], F.array(put(s["at"], x))).alias("out")))
+
+    starts = F.sequence(F.lit(1), F.size(sizes), F.lit(PART))
+    parts = F.transform(starts, lambda start: running(F.slice(sizes, start, F.lit(PART)), lambda x: x, lambda at, x: at, "int"))
+    return F.flatten(running(parts, lambda p: p["at"], lambda at, p: F.transform(p["out"], lambda x: x + at), "array<int>")["out"])
+
+
+def _found(text: Column, pattern: str, check: Callable[[Column], Column]) -> Column:
+    """The matches that pass a check, with their places in code points, the end exclusive, and the text before each."""
+    def spans(pieces: Column, before: Column) -> Column:
+        def span(piece: Column, i: Column) -> Column:
+            start = F.get(before, i) + F.length(piece["gap"])
+            return F.when(piece["value"].isNotNull() & check(piece["value"]), F.struct(start.alias("start"), (start + F.length(piece["value"])).alias("end"), piece["value"].alias("value"),
+                                                                                       F.right(piece["gap"], F.lit(CONTEXT_CHARS)).alias("before")))
+        return F.array_compact(F.transform(pieces, span))
+
+    size = lambda piece: F.length(piece["gap"]) + F.coalesce(F.length(piece["value"]), F.lit(0))
+    return _named(_pieces(text, pattern), lambda pieces: _named(_named(F.transform(pieces, size), _totals_before), lambda before: spans(pieces, before)))
 
 
 def _digits(value: Column) -> Column:
@@ -82,7 +107,7 @@ def _worth(text: Column, kind: str) -> Column:
 
 def base_spans(text: Column, kind: str) -> Column:
     """The spans of one kind that its fixed pattern finds and its check lets pass."""
-    return F.when(_worth(text, kind), F.filter(_found(text, PATTERNS[kind]), lambda s: CHECKS[kind](s["value"]))).otherwise(F.array().cast(NO_SPANS))
+    return F.when(_worth(text, kind), _found(text, PATTERNS[kind], CHECKS[kind])).otherwise(F.array().cast(NO_SPANS))
 
 
 def context_word(before: Column) -> Column:
@@ -102,11 +127,24 @@ def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.withColumns({f"_{k}": base_spans(text, k) for k in KINDS})
 
 
+def _masked(text: Column, pattern: str, put: Callable[[Column], Column]) -> Column:
+    """The text with what ``put`` gives for a piece in place of its match; a null leaves the match."""
+    return F.array_join(F.transform(_pieces(text, pattern), lambda p: F.concat(p["gap"], F.coalesce(put(p), p["value"], F.lit("")))), "")
+
+
+def _candidates(text: Column) -> Column:
+    """Strings that could be an identifier and hold nothing that the fixed patterns find.
+
+    What those find is blotted out first, character by character, so that all places stay the same.
+    """
+    for kind in KINDS:
+        blot = lambda p, k=kind: F.when(CHECKS[k](p["value"]), F.repeat(F.lit(BLOT), F.length(p["value"])))
+        text = F.when(_worth(text, kind), _masked(text, PATTERNS[kind], blot)).otherwise(text)
+    return _found(text, CANDIDATE, lambda value: (F.length(value) >= SHORTEST_CANDIDATE) & ~value.contains(BLOT))
+
+
 def _unknown(text: Column) -> Column:
-    """Candidates that overlap no span of the fixed patterns."""
-    base = F.concat(*(F.col(f"_{k}") for k in KINDS))
-    apart = lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    return F.when(text.rlike("[0-9@]"), F.filter(_found(text, CANDIDATE), lambda c: (F.length(c["value"]) >= SHORTEST_CANDIDATE) & apart(c))).otherwise(F.array().cast(NO_SPANS))
+    return F.when(text.rlike("[0-9@]"), _named(text, _candidates)).otherwise(F.array().cast(NO_SPANS))
 
 
 def learn_context(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -149,7 +187,7 @@ def _with_context(docs: DataFrame, context: DataFrame, text_col: str) -> DataFra
     """
     text = F.col(text_col)
     digest = F.sha2(F.coalesce(text, F.lit("")), 256)
-    words = F.array_distinct(F.transform(_found(text, CANDIDATE), lambda s: context_word(s["before"])))
+    words = F.array_distinct(F.transform(_found(text, CANDIDATE, lambda value: F.lit(True)), lambda s: context_word(s["before"])))
     asked = docs.where(text.rlike("[0-9@]")).select(digest.alias("_digest"), F.explode(words).alias("pattern")).where("pattern IS NOT NULL").distinct()
     maps = asked.join(context, "pattern").groupBy("_digest").agg(F.map_from_entries(F.collect_list(F.struct("pattern", "announces"))).alias("_context"))
     return docs.withColumn("_digest", digest).join(maps, "_digest", "left").drop("_digest")
@@ -187,10 +225,7 @@ def find_personal_data(docs: DataFrame, context: DataFrame | None, text_col: str
 def mask_personal_data(docs: DataFrame, context: DataFrame | None, text_col: str = "text") -> DataFrame:
     """The same rows and columns with ``<EMAIL>``, ``<IP>``, ``<CARD>`` or ``<PHONE>`` in place of each find."""
     def masked(text: Column, pattern: str, kind_of: Callable[[Column], Column]) -> Column:
-        def put(piece: Column) -> Column:
-            kind = kind_of(piece)
-            return F.concat(piece["gap"], F.coalesce(F.concat(F.lit("<"), F.upper(kind), F.lit(">")), piece["value"], F.lit("")))
-        return F.array_join(F.transform(_pieces(text, pattern), put), "")
+        return _masked(text, pattern, lambda piece: F.concat(F.lit("<"), F.upper(kind_of(piece)), F.lit(">")))
 
     text = F.col(text_col)
     for kind in KINDS:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from herdlake.llm import line_field
 from herdlake.llm.labelled import labelled_sample
-from herdlake.llm.textarrays import Block, blocks
+from herdlake.llm.textarrays import BLOCK_BYTES, Block, blocks
 from herdlake.llm.textstats import FEATURES, features, line_block, text_counts
 
 #: Labelled documents that the field is fitted on, at most.
@@ -31,6 +31,29 @@ def line_features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.hstack((own, own[before], own[after])), texts, counts["n_chars"]
 
 
+def long_text_features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features and lengths of a long text's lines, about a megabyte at a time, each part read with a line on either side."""
+    lines, _ = line_block(block)
+    starts, ends = lines.bounds[:-1], lines.bounds[1:]
+    first = 0
+    while first < len(starts):
+        stop = max(first + 1, int(np.searchsorted(starts, starts[first] + BLOCK_BYTES)))
+        a, b = max(first - 1, 0), min(stop, len(starts) - 1)
+        part = block.data[starts[a] : ends[b]]
+        x, _, length = line_features(Block(0, part, np.array([0, len(part)])))
+        yield x[first - a : stop - a], length[first - a : stop - a]
+        first = stop
+
+
+def _judged_lines(block: Block, field: line_field.LineField) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How much every line speaks for good, the text it lies in, and its length."""
+    if len(block.bounds) == 2 and len(block.data) > BLOCK_BYTES:
+        potential, length = (np.concatenate(x) for x in zip(*((field.potential(x), n) for x, n in long_text_features(block)), strict=True))
+        return potential, np.zeros(len(length), np.int64), length
+    x, texts, length = line_features(block)
+    return field.potential(x), texts, length
+
+
 def fit_line_field(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> line_field.LineField | None:
     """A field learned from documents labelled as a whole; None if the labels do not hold both kinds."""
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "quality", limit).select("text", "label")
@@ -68,9 +91,9 @@ def score_quality(docs: DataFrame, field: line_field.LineField | None, text_col:
                 n = len(block.bounds) - 1
                 score = np.full(n, 0.5)
                 if shared.value:
-                    x, texts, length = line_features(block)
+                    potential, texts, length = _judged_lines(block, shared.value)
                     weight = length + 1e-6
-                    score = np.bincount(texts, weight * shared.value.marginals(x, texts), n) / np.bincount(texts, weight, n)
+                    score = np.bincount(texts, weight * shared.value.marginals(potential, texts), n) / np.bincount(texts, weight, n)
                 yield pa.RecordBatch.from_arrays([*(c.slice(block.first, n) for c in batch.columns[1:]), pa.array(np.clip(score, 0, 1))], names=names)
 
     return kept.mapInArrow(mapped, kept.drop("_text").schema.add("score", "double"))

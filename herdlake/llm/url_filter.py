@@ -33,19 +33,17 @@ def registered_domain(host: Column) -> tuple[Column, Column]:
     return _last_labels(host, F.size(F.split(suffix, r"\.")) + 1), suffix
 
 
-def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def apply_rules(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Add ``rule`` (its host and path) and ``rule_verdict`` of the longest rule that fits; null if none does.
 
-    ``pages`` has ``host`` and ``path``; ``rules`` has ``verdict``, ``host`` and ``path``.  A rule fits its
-    host and all subdomains where the page's path starts with the rule's.  Rules are looked up once for
-    each distinct host, under the host itself and every parent of it.
+    ``pages`` has ``host`` and ``path``; a rule is a verdict, a host and a path.  It fits its host and all
+    subdomains where the page's path starts with the rule's.
     """
-    depth = F.size(F.split("host", r"\."))
-    parents = pages.select("host").distinct().select("host", F.explode(F.transform(F.sequence(F.lit(1), depth), lambda n: _last_labels(F.col("host"), n))).alias("parent"))
-    listed = rules.select(F.col("host").alias("parent"), F.struct(F.length(F.concat("host", "path")).alias("size"), F.concat("host", "path").alias("rule"), F.col("path").alias("begins"), "verdict").alias("listed"))
-    by_host = parents.join(listed, "parent").groupBy("host").agg(F.collect_list("listed").alias("listed"))
-    best = F.array_max(F.filter("listed", lambda r: F.startswith(F.col("path"), r["begins"])))
-    return pages.join(by_host, "host", "left").withColumn("best", best).withColumns({"rule": F.col("best.rule"), "rule_verdict": F.col("best.verdict")}).drop("listed", "best")
+    best = F.lit(None).cast("struct<rule:string,rule_verdict:string>")
+    for verdict, host, path in sorted(rules, key=lambda r: (len(r[1] + r[2]), r[1] + r[2], r[0])):
+        fits = ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(path)
+        best = F.when(fits, F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("rule_verdict"))).otherwise(best)
+    return pages.withColumn("_best", best).select(*pages.columns, "_best.*")
 
 
 def _prior_weight(groups: DataFrame) -> tuple[float, float]:
@@ -82,7 +80,7 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return out.select("host", "mean", (F.col("mean") - BOUND_DEVIATIONS * deviation).alias("lower"))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
+def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], url_col: str = "url") -> DataFrame:
     """All columns of ``pages`` but the address, with ``host``, ``path``, ``rule`` and ``verdict``.
 
     Pages that a rule decides are the labelled outcomes from which reputations are learned.  Any other

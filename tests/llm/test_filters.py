@@ -23,12 +23,12 @@ def test_longest_rule_that_fits_decides(spark):
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
         "": ("", "", None, "allow"),
+        "http://" + "a." * 50_000 + "org/": ("a." * 50_000 + "org", "/", "org/", "allow"),
     }
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
-    rules = spark.createDataFrame(jobs.PAGE_RULES, "verdict string, host string, path string")
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_pages(pages, rules).collect()}
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_pages(pages, jobs.PAGE_RULES).collect()}
     assert got == dict(enumerate(urls.values()))
-    assert judge_pages(pages.where("false"), rules).count() == 0
+    assert judge_pages(pages.where("false"), jobs.PAGE_RULES).count() == 0
 
 
 def test_reputation_shrinks_to_domain_and_suffix(spark):

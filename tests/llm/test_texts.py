@@ -3,17 +3,21 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from herdlake.llm import boosted_trees, jobs, line_field
+from herdlake.llm import boosted_trees, jobs, line_field, quality_classifier
 from herdlake.llm.decontamination import contamination
 from herdlake.llm.language_id import fit_languages, predict_languages
 from herdlake.llm.packing import pack_documents
 from herdlake.llm.quality_classifier import fit_line_field, score_quality
 from herdlake.llm.quality_rules import document_counts, fit_quality_trees, judge_quality
+from herdlake.llm.textarrays import blocks
+from herdlake.llm.textstats import FEATURES
 from herdlake.sources.tables import read_table
 
 ODD = [None, "", " \n ", "###", "É", "word " * 20_000]
@@ -122,6 +126,25 @@ def test_line_marginals_equal_enumeration():
         assert np.allclose(got[texts == text], good / weight)
 
 
+def test_long_texts_are_judged_in_parts(monkeypatch):
+    rng = np.random.default_rng(5)
+    field = line_field.LineField(rng.normal(size=3 * len(FEATURES) + 1), rng.normal(size=(2, 2)), np.zeros(3 * len(FEATURES)), np.full(3 * len(FEATURES), 10.0))
+    texts, potential = np.repeat([0, 1, 2, 5], [1, 40, 7, 12]), 3 * rng.normal(size=60)
+    whole = line_field._forward_backward(potential, field.links, texts)[0]
+    for stretch in (1, 3, 7, 100):
+        assert np.allclose(field.marginals(potential, texts, stretch), whole)
+    text = "\n".join(" ".join(rng.choice(["a", "long", "word", "#", "1"], rng.integers(0, 9))) for _ in range(3000)) + "\n"
+    block = next(blocks(pa.array([text])))
+    x, _, length = quality_classifier.line_features(block)
+    monkeypatch.setattr(quality_classifier, "BLOCK_BYTES", 1000)
+    parts = list(quality_classifier.long_text_features(block))
+    assert len(parts) > 10 and np.array_equal(np.concatenate([p[0] for p in parts]), x) and np.array_equal(np.concatenate([p[1] for p in parts]), length)
+    monkeypatch.undo()
+    began = time.perf_counter()
+    potential, texts, length = quality_classifier._judged_lines(next(blocks(pa.array(["ab\n" * 1_000_000]))), field)
+    assert len(field.marginals(potential, texts)) == len(length) == 1_000_000 and time.perf_counter() - began < 30
+
+
 def test_packed_pieces_hold_all_tokens_in_order(spark, small):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
