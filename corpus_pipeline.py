@@ -17,13 +17,15 @@ from herdlake.session import fresh_dir
 from herdlake.sources.tables import read_table
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """Add ``key``, which is never null: the document's id, a missing one last in order, and the digest of its text.
+def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a key, which is never null: the document's id, a missing one last in order, and the digest of its text.
 
-    Rows with equal keys have the same id and text, so every decision about one holds for the other.
+    Rows with equal keys have the same id and text, so every decision about one holds for the other.  The
+    key's name is one that no column has.
     """
+    name = "_".join(["key", *docs.columns])
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), digest.alias("digest")))
+    return docs.withColumn(name, F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), digest.alias("digest"))), name
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,16 +37,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies, or one without an id if none has any."""
-    keyed = _with_key(docs)
-    firsts = simhash_dedup.simhash_components(keyed, "key").where("id = component").select(F.col("id").alias("key")).distinct()
-    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    keyed, key = _with_key(docs)
+    firsts = simhash_dedup.simhash_components(keyed, key).where("id = component").select(F.col("id").alias(key)).distinct()
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    keyed = _with_key(docs)
-    leaks = decontamination.contamination(keyed, read_table(spark, root, "benchmark"), "key").where("n_hit > 0").select(F.col("id").alias("key"))
-    return keyed.join(leaks, "key", "left_anti").select(docs.columns)
+    keyed, key = _with_key(docs)
+    leaks = decontamination.contamination(keyed, read_table(spark, root, "benchmark"), key).where("n_hit > 0").select(F.col("id").alias(key))
+    return keyed.join(leaks, key, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
