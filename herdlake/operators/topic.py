@@ -6,7 +6,7 @@ a redelivery after a consumer restart is an exact copy at the same position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdlake.functions.payloads import MEASURES, cell_ok, decode_reading, payload_format, split_cells, strict_json
@@ -178,14 +178,19 @@ def recover_readings(log: DataFrame) -> DataFrame:
     unreadable order number or measure is then NULL.  ``payload`` is the text, ``ts`` the message time.
     """
     rejected = decoded_behavior(log.dropDuplicates(POSITION)).where("status = 'malformed'").select("partition", "offset", "ts", F.col("bad_payload").alias("payload"))
-    full, short = (split_cells(F.col("payload"), n) for n in (12, 11))
-    trimmed = lambda cell: F.btrim(cell, F.lit(" "))
-    cells = rejected.withColumns({"_full": full, "_short": short})
-    fields = {name: trimmed(F.coalesce(F.col(f"_full.c{i + 1}"), F.col(f"_short.c{i}"))) for i, name in enumerate(("day", "animal", *MEASURES))}
-    number = lambda name, kind: F.when(cell_ok(fields[name], kind), fields[name].try_cast(kind))
-    order = trimmed(F.col("_full.c0"))
-    read = cells.select("partition", "offset", "ts", "payload", F.when(cell_ok(order, "INT"), order.try_cast("int")).alias("order_id"), fields["day"].alias("day"),
-                        fields["animal"].alias("animal"), *(number(m, "DOUBLE").alias(m) for m in MEASURES))
-    usable = F.coalesce(compact_day("day").isNotNull() & (F.col("animal") != "") & F.coalesce(*MEASURES).isNotNull(), F.lit(False))
     names = ("order_id", "day", "animal", *MEASURES)
-    return read.withColumn("recovered", usable).select("partition", "offset", "recovered", *(F.when(F.col("recovered"), F.col(n)).alias(n) for n in names), "ts", "payload")
+    number = lambda cell, kind: F.when(cell_ok(cell, kind), cell.try_cast(kind))
+
+    def read(lines: Column) -> Column:
+        cells = [F.btrim(F.coalesce(lines["full"][f"c{i + 1}"], lines["short"][f"c{i}"]), F.lit(" ")) for i in range(11)]
+        order = F.btrim(lines["full"]["c0"], F.lit(" "))
+        return F.struct(number(order, "INT").alias("order_id"), cells[0].alias("day"), cells[1].alias("animal"), *(number(c, "DOUBLE").alias(m) for c, m in zip(cells[2:], MEASURES, strict=True)))
+
+    def judge(r: Column) -> Column:
+        usable = F.coalesce(compact_day(r["day"]).isNotNull() & (r["animal"] != "") & F.coalesce(*(r[m] for m in MEASURES)).isNotNull(), F.lit(False))
+        return F.struct(usable.alias("recovered"), *(F.when(usable, r[n]).alias(n) for n in names))
+
+    # As the argument of a function a parsed line is one value; written out in every cell it would be parsed for each.
+    lines = F.struct(*(split_cells(F.col("payload"), n).alias(name) for n, name in ((12, "full"), (11, "short"))))
+    found = F.transform(F.transform(F.array(lines), read), judge)[0]
+    return rejected.withColumn("r", found).select("partition", "offset", "r.*", "ts", "payload")
