@@ -77,8 +77,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _below_prime(x: np.ndarray) -> np.ndarray:
-    """Values below 2**62 brought below 2**32, equal modulo ``PRIME``."""
+def _folded(x: np.ndarray) -> np.ndarray:
+    """Smaller values that are equal modulo ``PRIME``: twice folded, any is below 2**32."""
     return (x & np.uint64(PRIME)) + (x >> np.uint64(31))
 
 
@@ -101,12 +101,12 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     """
     if len(_powers[0]) < len(values):
         _more_powers(max(len(values), 2 * BLOCK_BYTES))
-    n = len(values)
+    n, narrow = len(values), values.dtype == np.uint8
     values = values.astype(np.uint64) + np.uint64(1)
     total, rest = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.uint64)
     np.cumsum(values * _powers[0][:n], out=total[1:])
-    small = values if not n or values.max() <= PRIME else values % np.uint64(PRIME)
-    np.cumsum(_below_prime(small * _powers[2][:n]), out=rest[1:])
+    small = values if narrow else _folded(_folded(values))
+    np.cumsum(_folded(small * _powers[2][:n]), out=rest[1:])
     second = (rest[end] - rest[start]) % np.uint64(PRIME) * _powers[3][start] % np.uint64(PRIME)
     return mix((total[end] - total[start]) * _powers[1][start] + mix(second))
 
