@@ -4,18 +4,20 @@ Links are found through an inverted index over the eight byte positions of a fin
 Fingerprints that differ in at most three bits agree in at least five bytes, and fourteen sets of
 four positions suffice for every such pair to share the bytes of a whole set.  Fingerprints are
 posted under the bytes of each set, pairs within a posting list are counted by the bytes they
-share, those with fewer than five are dropped, and the rest are compared bit by bit.
+share, those with fewer than five are dropped, and the rest are compared bit by bit.  A list that
+a great many near copies fill is first split by further bytes, then by parts of bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.llm.components import connected_components
@@ -25,8 +27,10 @@ SHINGLE_WORDS = 3
 SHINGLE_SEED = 42
 MAX_BITS = 3
 MIN_BYTES = 8 - MAX_BITS
-#: Posting lists up to this length are compared pair by pair, longer ones through shared neighbours.
+#: Posting lists are split until they are no longer than this.
 PAIRWISE_LIST = 1000
+#: Pairs that are compared at once.
+PAIRS_AT_ONCE = 1 << 21
 
 
 def _position_sets() -> list[tuple[int, ...]]:
@@ -71,42 +75,80 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def near_links(fps: DataFrame, max_bits: int = MAX_BITS, pairwise_list: int = PAIRWISE_LIST) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints, which join just those within ``max_bits`` (3 at most).
+    """Links ``a``, ``b`` between distinct fingerprints within ``max_bits`` (3 at most), which join all that are so near.
 
-    Short posting lists give every pair.  In a long one, which a great many near copies can fill,
-    each fingerprint visits the values within two bits of it, and all visitors of a value are linked
-    to one that is within a bit of it: every link given is within three bits, every pair within
-    three bits is connected, and the work grows with the list's length rather than its square.
+    A posting list longer than ``pairwise_list`` is split: its fingerprints are posted again under
+    each quarter of the bits that the list leaves free.  Two that differ in three bits agree in one
+    of four quarters, so no pair is lost, and lists end up short because their fingerprints are
+    distinct.  Of the near pairs in a list only as many are given as it takes to join them, so the
+    links grow with the length of the lists rather than its square.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
-    posted = fps.select("fp").distinct().select("fp", F.posexplode(F.array(*(F.col("fp").bitwiseAND(F.lit(_signed(m))) for m in POSITION_MASKS))).alias("place", "bytes"))
-    sizes = posted.groupBy("place", "bytes").count().where("count > 1")
-    listed = posted.join(sizes, ["place", "bytes"]).checkpoint()
-    short = listed.where(F.col("count") <= pairwise_list)
-    a, b = short.alias("a"), short.alias("b")
-    differ = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
-    pairs = a.join(b, (F.col("a.place") == F.col("b.place")) & (F.col("a.bytes") == F.col("b.bytes")) & (F.col("a.fp") < F.col("b.fp"))
-                   & (_shared_bytes(differ) >= MIN_BYTES) & (F.bit_count(differ) <= max_bits))
-    pairs = pairs.select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
-    return pairs.unionByName(_links_through_neighbours(listed.where(F.col("count") > pairwise_list), max_bits)).distinct()
-
-
-def _shared_bytes(differ: Column) -> Column:
-    """How many of the eight byte positions are equal, given the exclusive or of two fingerprints."""
-    return sum((F.when(differ.bitwiseAND(F.lit(_signed(0xFF << 8 * p))) == 0, 1).otherwise(0) for p in range(8)), F.lit(0))
-
-
-def _links_through_neighbours(listed: DataFrame, max_bits: int) -> DataFrame:
-    near, far = max_bits // 2, max_bits - max_bits // 2
-    rows = []
-    for place, mask in enumerate(POSITION_MASKS):
-        free = [b for b in range(64) if not mask >> b & 1]
-        rows += [(place, _signed(sum(1 << b for b in flips)), n <= near) for n in range(far + 1) for flips in combinations(free, n)]
-    flips = listed.sparkSession.createDataFrame(rows, "place int, flip long, near boolean")
-    visits = listed.join(F.broadcast(flips), "place").select("place", "fp", "near", F.col("fp").bitwiseXOR(F.col("flip")).alias("value"))
-    host = F.min(F.when(F.col("near"), F.col("fp"))).over(Window.partitionBy("place", "value"))
-    return visits.select(F.col("fp").alias("a"), host.alias("b")).where("a != b")
+    ensure_checkpoint_dir(fps.sparkSession)
+    longest = max(pairwise_list, 1 << MAX_BITS)
+    masks, links = POSITION_MASKS, []
+    posted = fps.select("fp").distinct().withColumn("mask", F.explode(F.array(*(F.lit(_signed(m)) for m in masks))))
+    while True:
+        posted = posted.withColumn("bits", F.col("fp").bitwiseAND(F.col("mask")))
+        sizes = posted.groupBy("mask", "bits").count().where("count > 1")
+        listed = posted.join(sizes, ["mask", "bits"]).checkpoint()
+        links.append(_links_in_lists(listed.where(F.col("count") <= longest), max_bits))
+        long = listed.where(F.col("count") > longest)
+        if long.isEmpty():
+            return reduce(DataFrame.unionByName, links).distinct()
+        parts = [(m, part) for m in masks for part in _quarters(m)]
+        masks = sorted({part for _, part in parts})
+        splits = fps.sparkSession.createDataFrame([(_signed(m), _signed(part)) for m, part in parts], "mask long, part long")
+        # Four rows for each mask, some thousands at most.
+        posted = long.join(F.broadcast(splits), "mask").select("fp", F.col("part").alias("mask")).distinct()
+
+
+def _quarters(mask: int) -> list[int]:
+    """``mask`` with each quarter of the bits that it leaves free: whole bytes of four, parts of fewer."""
+    free = [1 << b for b in range(64) if not mask >> b & 1]
+    return [mask | sum(free[start:end]) for start, end in pairwise(len(free) * i // 4 for i in range(5))]
+
+
+def _links_in_lists(listed: DataFrame, max_bits: int) -> DataFrame:
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            lengths, values = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
+            starts = np.cumsum(lengths) - lengths
+            for length in np.unique(lengths):
+                alike, step = starts[lengths == length], max(1, PAIRS_AT_ONCE // int(length) ** 2)
+                for at in range(0, len(alike), step):
+                    block = values[alike[at : at + step, None] + np.arange(length)]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in spanning_links(block, max_bits)], names=["a", "b"])
+
+    return listed.groupBy("mask", "bits").agg(F.collect_list("fp").alias("fps")).select("fps").mapInArrow(mapped, "a long, b long")
+
+
+def spanning_links(lists: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the near fingerprints of each row of ``lists``, one for every fingerprint but the first of a group.
+
+    Counts the byte positions in which each pair agrees, keeps pairs with enough of them and checks their bits.
+    """
+    lists = np.sort(lists, axis=1)
+    shared = np.zeros((*lists.shape, lists.shape[1]), np.uint8)
+    for place in np.moveaxis(lists.view(np.uint8).reshape(*lists.shape, 8), 2, 0):
+        shared += place[:, :, None] == place[:, None, :]
+    differ = (lists[:, :, None] ^ lists[:, None, :]).view(np.uint64)
+    near = (shared >= MIN_BYTES) & (np.bitwise_count(differ) <= max_bits)
+    group = np.tile(np.arange(lists.shape[1], dtype=np.int32), (len(lists), 1))
+    link = group.copy()
+    while True:
+        # Whoever hears of a smaller group joins it through the neighbour that told of it.
+        heard = np.where(near, group[:, None, :], lists.shape[1])
+        teller = heard.argmin(axis=2)
+        least = np.take_along_axis(group, teller, axis=1)
+        moved = least < group
+        if not moved.any():
+            break
+        group, link = least, np.where(moved, teller, link)
+    other = np.take_along_axis(lists, link, axis=1)
+    return lists[other != lists], other[other != lists]
 
 
 def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS) -> DataFrame:
