@@ -38,6 +38,10 @@ def _changes(events: DataFrame, key: str = "additionalData.id") -> DataFrame:
                     "additionalData"))
 
 
+def _segment() -> Column:
+    return F.floor(F.col("seq") / SEGMENT_SPAN).cast("bigint")
+
+
 def _append(stored: Column, new: Column) -> Column:
     return F.concat(F.coalesce(stored, F.array()), new)
 
@@ -72,20 +76,24 @@ def push_elements(docs: DataFrame, changes: DataFrame, match: str, array: str, k
                   report: Observation | None = None) -> DataFrame:
     """Append elements to ``array`` of the first document (smallest ``key``) whose field ``match`` fits.
 
-    Each change has ``to`` (the value to match), ``place`` (unique; pushes
-    happen in its order) and ``element``.  An array that is NULL or missing is
+    Each change has ``to`` (the value to match), ``segment`` and ``place`` (unique
+    together; pushes happen in their order) and ``element``.  Segments are put in
+    order by many tasks, so the one that builds a busy document's array only joins
+    them; keep each of bounded size.  An array that is NULL or missing is
     created; NULL matches nothing and no document is created.  ``report``
     observes how many documents were ``modified`` and how many changes were
     ``unmatched``; without it those are dropped before anything is collected.
     """
     targets = docs.where(F.col(match).isNotNull()).groupBy(F.col(match).alias("to")).agg(F.min(key).alias("_target"))
     found = F.col("_target").isNotNull()
-    sent = changes.join(targets, "to", "left" if report else "inner").groupBy("_target").agg(
-        F.array_sort(F.collect_list(F.when(found, F.struct("place", "element")))).alias("_pushed"), F.count_if(~found).alias("_lost"))
+    segments = changes.join(targets, "to", "left" if report else "inner").groupBy("_target", "segment").agg(
+        F.array_sort(F.collect_list(F.when(found, F.struct("place", "element")))).alias("placed"), F.count_if(~found).alias("_lost"))
+    elements = F.transform("placed", lambda p: p["element"]).alias("elements")
+    sent = segments.groupBy("_target").agg(F.array_sort(F.collect_list(F.when(found, F.struct("segment", elements)))).alias("_pushed"), F.sum("_lost").alias("_lost"))
     merged = docs.withColumn("_stored", F.lit(True)).join(sent, F.col(key) == F.col("_target"), "full_outer" if report else "left")
     if report:
         merged = merged.observe(report, F.count_if(found).alias("modified"), F.coalesce(F.sum("_lost"), F.lit(0)).alias("unmatched"))
-    new = F.transform("_pushed", lambda p: p["element"])
+    new = F.flatten(F.transform("_pushed", lambda s: s["elements"]))
     stored = F.col(array) if array in docs.columns else F.lit(None)
     grown = _append(F.col(array), new) if array in docs.columns else new
     return merged.where("_stored").withColumn(array, F.when(found, grown).otherwise(stored)).drop("_stored", "_target", "_pushed", "_lost")
@@ -93,7 +101,8 @@ def push_elements(docs: DataFrame, changes: DataFrame, match: str, array: str, k
 
 def push_alarms(docs: DataFrame, events: DataFrame, report: Observation | None = None) -> DataFrame:
     """Append each alarm to the history of the first document with its container's name."""
-    rows = _changes(events, "additionalData.container").select(F.col("_key").alias("to"), F.col("seq").alias("place"), "element")
+    rows = _changes(events, "additionalData.container").select(
+        F.col("_key").alias("to"), _segment().alias("segment"), F.col("seq").alias("place"), "element")
     return push_elements(docs, rows, "metadata.container", "events", report=report)
 
 
@@ -229,7 +238,7 @@ SEVERITY_THEN_TIME = [("severity", True), ("eventTimestamp", False), ("event", T
 
 def _collected(rows: DataFrame) -> DataFrame:
     """Segments of histories from rows with ``_id``, ``seq``, ``element`` and ``metadata``; rows repeated within a segment count once."""
-    return rows.groupBy("_id", F.floor(F.col("seq") / SEGMENT_SPAN).cast("bigint").alias("segment")).agg(
+    return rows.groupBy("_id", _segment().alias("segment")).agg(
         F.array_sort(F.collect_set(F.struct("seq", "element"))).alias("elements"), F.min(F.struct("seq", "metadata")).alias("first"))
 
 

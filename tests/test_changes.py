@@ -131,6 +131,14 @@ def test_push_goes_to_smallest_id_only(spark):
     assert len(got["d"]) == 3
 
 
+def test_pushes_keep_their_order_over_many_segments(spark, monkeypatch):
+    want = as_dict(C.push_alarms(docs(spark), events(spark)))
+    monkeypatch.setattr(C, "SEGMENT_SPAN", 4)
+    report = Observation()
+    assert as_dict(C.push_alarms(docs(spark), events(spark), report)) == want
+    assert report.get == {"modified": 2, "unmatched": 1}
+
+
 def test_set_image_and_changed_flag(spark):
     rows = {r["_id"]: r for r in C.set_image(docs(spark), events(spark)).collect()}
     assert rows["a"]["metadata"]["image"] == "img:2" and rows["a"]["changed"] is True
