@@ -15,7 +15,7 @@ def load_classification_files(spark: SparkSession, folder: str, target: str | No
     Both are written as parquet tables, the rejected lines with their file, position, text and reason.
     """
     target, quarantine = target or fresh_dir(spark, "classification"), quarantine or fresh_dir(spark, "rejected_lines")
-    for rows, path in zip(read_classification_files(spark, folder), (target, quarantine)):
+    for rows, path in zip(read_classification_files(spark, folder, parsed_at=fresh_dir(spark, "parsed_lines")), (target, quarantine)):
         write_table(rows, path)
     return spark.read.parquet(target), spark.read.parquet(quarantine)
 

@@ -28,34 +28,43 @@ def file_lines(spark: SparkSession, folder: str, glob: str = "*.csv", depth: int
     ``src_file`` is the last ``depth`` components of the file path.  A first scan
     counts the lines of each split; text is neither sorted nor shuffled.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-           .option("lineSep", "\n").text(folder)
-           .select("value", F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_mid")))
+    return _with_lines(_scanned(spark, folder, glob), depth)
+
+
+def _scanned(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """The text of every line with its file, its split and its place in the scan."""
+    return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+            .option("lineSep", "\n").text(folder)
+            .select(F.regexp_replace("value", "\r$", "").alias("value"), F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_mid")))
+
+
+def _with_lines(raw: DataFrame, depth: int) -> DataFrame:
+    """Scanned rows with ``src_file`` and ``line`` instead of their place in the scan."""
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = raw.groupBy("_path", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     splits = splits.select("_path", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
     rel = "((?:[^/]+/){%d}[^/]+)$" % (depth - 1)
     line = (F.col("_mid") + F.col("_shift") + 1).alias("line")
-    return raw.join(splits, ["_path", "_block"]).select(
-        F.regexp_extract("_path", rel, 1).alias("src_file"), line, F.regexp_replace("value", "\r$", "").alias("value"))
+    others = [c for c in raw.columns if c not in ("_path", "_block", "_mid")]
+    return raw.join(splits, ["_path", "_block"]).select(F.regexp_extract("_path", rel, 1).alias("src_file"), line, *others)
 
 
 def read_classification_files(spark: SparkSession, folder: str, ddl: str = CLASSIFICATION_DDL,
                               sep: str = ";", glob: str = "*_classification.csv",
-                              depth: int = 2) -> tuple[DataFrame, DataFrame]:
+                              depth: int = 2, parsed_at: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantine) of the classification files under ``folder``.
 
     The schema is applied by position; the header is not consulted.  Typed
     rows carry ``src_file`` and ``pos`` (1-based data line).  A line with the
     wrong number of cells or a non-numeric measure goes to quarantine with
     its file, position, text and reason.  Empty cells read as NULL.
+
+    With ``parsed_at``, a new folder, the files are read and parsed only once and their lines stored there.
     """
     fields = parse_ddl(ddl)
-    lines = file_lines(spark, folder, glob, depth).where(F.col("line") > 1)
-    parsed = lines.select("src_file", (F.col("line") - 1).cast("bigint").alias("pos"), "value",
-                          split_cells(F.col("value"), len(fields), sep).alias("p"))
+    parsed = _scanned(spark, folder, glob).withColumn("p", split_cells(F.col("value"), len(fields), sep))
     type_ok = F.lit(True)
     values = []
     for i, (name, kind) in enumerate(fields):
@@ -67,8 +76,12 @@ def read_classification_files(spark: SparkSession, folder: str, ddl: str = CLASS
             values.append(cell.try_cast(kind).alias(name))
     width_ok = F.col("p").isNotNull() & (F.length("value") > 0)
     reason = F.when(~width_ok, F.lit("wrong_width")).when(~type_ok, F.lit("not_numeric"))
-    checked = parsed.select("src_file", "pos", "value", reason.alias("reason"), *values)
-    good = checked.where(F.col("reason").isNull()).drop("value", "reason")
+    checked = parsed.select("_path", "_block", "_mid", F.when(reason.isNotNull(), F.col("value")).alias("value"), reason.alias("reason"), *values)
+    if parsed_at:
+        write_table(checked, parsed_at)
+        checked = spark.read.parquet(parsed_at)
+    checked = _with_lines(checked, depth).where(F.col("line") > 1).withColumn("pos", (F.col("line") - 1).cast("bigint"))
+    good = checked.where(F.col("reason").isNull()).select("src_file", "pos", *(name for name, _ in fields))
     bad = checked.where(F.col("reason").isNotNull()).select("src_file", "pos", F.col("value").alias("line"), "reason")
     return good, bad
 

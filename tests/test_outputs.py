@@ -198,3 +198,16 @@ def test_repeated_json_keys_and_wide_lines(spark, scratch):
         file.write("header\n" + '20240301;"A;""1""";1;2;3;4;5;6;7;8;9\n' + ";" * 25_000 + "\n")
     good, bad = load_classification_files(spark, f"{scratch}/h1")
     assert [r.animal for r in good.collect()] == ['A;"1"'] and [(r.pos, r.reason) for r in bad.collect()] == [(2, "wrong_width")]
+
+
+def test_parsed_files_are_not_read_again(spark, scratch):
+    os.makedirs(f"{scratch}/in/h000001")
+    path = f"{scratch}/in/h000001/20240301_classification.csv"
+    with open(path, "w") as out:
+        out.write("header\n20240301;AB000000000001 1;1;2;3;4;5;6;7;8;9\r\nshort\n20240301;;;2;3;4;5;6;7;8;9\n")
+    good, bad = read_classification_files(spark, f"{scratch}/in", parsed_at=f"{scratch}/parsed")
+    with open(path, "w") as out:
+        out.write("header\n")
+    assert sorted((r.src_file, r.pos, r.animal, r.lie) for r in good.collect()) == [
+        ("h000001/20240301_classification.csv", 1, "AB000000000001 1", 1.0), ("h000001/20240301_classification.csv", 3, None, None)]
+    assert [tuple(r) for r in bad.collect()] == [("h000001/20240301_classification.csv", 2, "short", "wrong_width")]
