@@ -17,6 +17,7 @@ from herdlake.functions.payloads import MEASURES
 from herdlake.functions.text import UNASSIGNED_TAG, normalize_tag
 from herdlake.functions.times import reading_day
 from herdlake.operators.behavior import ROW_KEY, distinct_readings
+from herdlake.operators.records import with_ordinal
 
 MINUTES_PER_DAY = 1440
 
@@ -207,5 +208,7 @@ def with_known_days(scored: DataFrame, abnormal: DataFrame) -> DataFrame:
 def ranking_precision(scored: DataFrame, *ties: str) -> dict:
     """Of as many top scores as there are known days (``n``), the share that is known; and the share among all rows."""
     rows, n = scored.agg(F.count("*"), F.count_if("known")).first()
-    hits = scored.orderBy(F.desc("score"), *(ties or ("tag", "day"))).limit(n).where("known").count()
+    ties = ties or ("tag", "day")
+    ranked = with_ordinal(scored.select("score", *ties, "known"), [F.desc("score"), *ties], "_rank")
+    hits = ranked.where(F.col("_rank") < n).where("known").count()
     return {"n": n, "precision": hits / n if n else None, "share": n / rows if rows else None}

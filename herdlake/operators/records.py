@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdlake.session import ensure_checkpoint_dir
@@ -10,7 +10,7 @@ from herdlake.session import ensure_checkpoint_dir
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_ordinal(df: DataFrame, order: list[str], name: str = "order_id",
+def with_ordinal(df: DataFrame, order: list[str | Column], name: str = "order_id",
                  partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Add a gap-free zero-based number following ``order`` over the whole table.
 

@@ -1,13 +1,15 @@
 """Sketches within their stated bounds, and the learning jobs against direct computations."""
 
+import datetime as dt
 import os
 
 import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from herdlake.operators import learning, sketches
+from herdlake.operators import illness, learning, sketches
 from herdlake.plans import alarms, behavior, summary
+from herdlake.plans.streams import READINGS_DDL
 from tests.conftest import data_root, duck
 
 
@@ -129,3 +131,22 @@ def test_unusual_days_find_ill_cows_without_their_labels(spark):
     report = learning.ranking_precision(scored)
     assert report["n"] >= 100 and report["precision"] >= 4 * report["share"]
     assert scored.where("score IS NULL OR isnan(score)").count() == 0 and scored.select("tag", "day").distinct().count() == scored.count()
+
+
+def test_precision_counts_the_top_scores_over_many_tasks(spark):
+    rows = [(i % 10 / 10, f"t{i:03}", i, i % 10 == 9 and i < 50 or i == 0) for i in range(100)]
+    top = sorted(rows, key=lambda r: (-r[0], r[1], r[2]))[:6]
+    scored = spark.createDataFrame(rows, "score double, tag string, day int, known boolean").repartition(7)
+    assert learning.ranking_precision(scored) == {"n": 6, "precision": sum(r[3] for r in top) / 6, "share": 0.06}
+
+
+def test_training_reads_stored_rows(spark, scratch):
+    """Two cows lie less on one of their days; a file delivered twice counts once."""
+    rows = [("h000001/a.csv", i, f"202403{i // 2 + 1:02}", f"AB00000000000{i % 2 + 1} 1", *[100.0 if i in (4, 5) else 600.0 + i, 400.0, 0.0, 300.0, 0.0, 700.0, 500.0, 400.0, 100.0]) for i in range(20)]
+    readings = spark.createDataFrame(rows + rows[:5], READINGS_DDL)
+    abnormal = spark.createDataFrame([(f"AB00000000000{k} 1", dt.date(2024, 3, 3)) for k in (1, 2)], "animal string, day date")
+    illness.learn(readings, abnormal, f"{scratch}/parts")
+    stored = spark.read.parquet(f"{scratch}/parts/labelled")
+    assert (stored.count(), stored.where("label = 1").count()) == (20, 2)
+    scores = {r.line_no: r.score for r in illness.score(readings, f"{scratch}/parts").collect()}
+    assert min(scores[4], scores[5]) > max(s for i, s in scores.items() if i not in (4, 5))
