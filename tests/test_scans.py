@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from herdlake.operators.behavior import latest_per_animal
 from herdlake.operators.records import with_ordinal
 from herdlake.operators.sequences import next_match, value_runs
+from herdlake.plans.streams import READINGS_DDL
 from herdlake.sources.files import file_lines
 
 
@@ -64,3 +67,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 5703 and all(r["value"] == f"{r['src_file'][0]} {r['line']}" for r in lines)
+
+
+@pytest.mark.parametrize("job", [latest_per_animal])
+def test_tasks_that_read_readings_do_not_keep_them(spark, capsys, job):
+    row = ("h000001/a.csv", 1, "20240301", "AB000000000001 1", *[1.0] * 9)
+    df = spark.createDataFrame([row, row], READINGS_DDL)
+    found = job(df)
+    assert found.count() == 1
+    found.explain()
+    plan = capsys.readouterr().out
+    # The steps nearest to the source come last.
+    assert -1 < plan.rfind("Aggregate") < plan.rfind("Exchange") and plan.rfind("Sort") < plan.rfind("Exchange")
