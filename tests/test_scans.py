@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from herdlake.operators.behavior import latest_per_animal
+from herdlake.operators.behavior import distinct_readings, latest_per_animal
 from herdlake.operators.records import with_ordinal
 from herdlake.operators.sequences import next_match, value_runs
 from herdlake.plans.streams import READINGS_DDL
@@ -69,7 +69,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch):
     assert len(lines) == 5703 and all(r["value"] == f"{r['src_file'][0]} {r['line']}" for r in lines)
 
 
-@pytest.mark.parametrize("job", [latest_per_animal])
+@pytest.mark.parametrize("job", [distinct_readings, latest_per_animal])
 def test_tasks_that_read_readings_do_not_keep_them(spark, capsys, job):
     row = ("h000001/a.csv", 1, "20240301", "AB000000000001 1", *[1.0] * 9)
     df = spark.createDataFrame([row, row], READINGS_DDL)
